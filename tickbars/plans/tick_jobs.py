@@ -140,6 +140,15 @@ def tick_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL ----------------------------------------------------------------
 
+
+def uuid_sql(text: str) -> str:
+    """DuckDB form of :func:`tickbars.functions.ids.uuid_from_text`."""
+    h = f"md5({text})"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' "
+            f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12))")
+
+
+
 # Valid and rejected tick lines, with tick_parse's splitting and validity rules.
 JUDGED_LINES_SQL = r"""
 judged AS (
@@ -247,7 +256,8 @@ INSTRUMENT_TICKS_SQL = "WITH " + JUDGED_LINES_SQL + "\nSELECT * FROM ticks WHERE
 
 BAR_RECORDS_SQL = "WITH " + JUDGED_LINES_SQL + ", bars AS (" + MINUTE_BARS_BODY.format(width=60) + r"""
 )
-SELECT ticker, currency, first_ts AS start_time, window_start,
+SELECT """ + uuid_sql("'bar|' || ticker || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
+       ticker, currency, first_ts AS start_time, window_start,
        CAST("open" AS VARCHAR) AS "open", CAST(high AS VARCHAR) AS high,
        CAST(low AS VARCHAR) AS low, CAST("close" AS VARCHAR) AS "close", volume
 FROM bars"""
