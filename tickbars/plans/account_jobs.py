@@ -237,3 +237,124 @@ SELECT req_id, received_at, op, uid, body,
        coalesce(received_at < max(received_at) OVER (ORDER BY req_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
                 false) AS late
 FROM (SELECT DISTINCT ON (req_id) * FROM account_requests)"""
+
+# Request bodies decoded per operation, over the CTE ``norm`` of distinct requests.
+BODIES_CTE = r"""
+bodies AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+                      AND trim(body, ' ' || chr(9) || chr(10) || chr(13)) LIKE '{%}' THEN body END AS j
+  FROM norm
+), fields AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.firstName') = 'VARCHAR' THEN j ->> '$.firstName' END AS b_first,
+    CASE WHEN json_type(j, '$.lastName') = 'VARCHAR' THEN j ->> '$.lastName' END AS b_last,
+    CASE WHEN json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN TRY_CAST(CAST(json_extract(j, '$.value') AS VARCHAR) AS DECIMAL(38,18))
+         WHEN json_type(j, '$.value') = 'VARCHAR' THEN TRY_CAST(trim(j ->> '$.value') AS DECIMAL(38,18)) END AS b_amount,
+    CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN j ->> '$.currency' END AS b_currency,
+    CASE WHEN json_type(j, '$.tickerType') = 'VARCHAR' THEN j ->> '$.tickerType' END AS b_ticker,
+    CASE WHEN json_type(j, '$.volume') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN TRY_CAST(CAST(json_extract(j, '$.volume') AS VARCHAR) AS DECIMAL(38,18))
+         WHEN json_type(j, '$.volume') = 'VARCHAR' THEN TRY_CAST(trim(j ->> '$.volume') AS DECIMAL(38,18)) END AS b_vnum
+  FROM bodies
+), decoded AS (
+  SELECT *,
+    CASE WHEN b_vnum = floor(b_vnum) AND b_vnum BETWEEN -2147483648 AND 2147483647
+         THEN CAST(b_vnum AS INTEGER) END AS b_volume
+  FROM fields
+), judged_bodies AS (
+  SELECT *,
+    CASE WHEN op = 'get' THEN true
+         WHEN op IN ('signup', 'update') THEN j IS NOT NULL AND b_first IS NOT NULL AND b_last IS NOT NULL
+         WHEN op = 'deposit' THEN j IS NOT NULL AND b_amount IS NOT NULL
+                                  AND coalesce(b_currency IN (SELECT code FROM currency_codes), false)
+         WHEN op IN ('buy', 'sell') THEN j IS NOT NULL AND b_volume IS NOT NULL
+                                  AND coalesce(b_ticker IN (SELECT code FROM stock_codes), false)
+         ELSE false END AS ok
+  FROM decoded
+)"""
+
+REQUEST_BODIES_SQL = "WITH " + DISTINCT_REQUESTS_CTE + ", " + BODIES_CTE + r"""
+SELECT req_id, op, ok,
+       CASE WHEN ok AND op IN ('signup', 'update') THEN b_first END AS first_name,
+       CASE WHEN ok AND op IN ('signup', 'update') THEN b_last END AS last_name,
+       CASE WHEN ok AND op = 'deposit' THEN b_amount END AS amount,
+       CASE WHEN ok AND op = 'deposit' THEN b_currency END AS currency,
+       CASE WHEN ok AND op IN ('buy', 'sell') THEN b_ticker END AS ticker,
+       CASE WHEN ok AND op IN ('buy', 'sell') THEN b_volume END AS volume
+FROM judged_bodies"""
+
+DEPOSIT_BALANCE_ROWS_SQL = "WITH " + DISTINCT_REQUESTS_CTE.replace(
+    "resolved AS (SELECT n.*", "resolved AS (SELECT n.* EXCLUDE (uid_norm), n.uid_norm") + ", " + BODIES_CTE.replace(
+    "FROM norm\n", "FROM resolved\n") + r"""
+SELECT r.req_id, f.id AS fund_id, r.user_id, f.currency, f.value
+FROM judged_bodies r JOIN user_funds f ON f.user_id = r.user_id AND f.currency = r.b_currency
+WHERE r.op = 'deposit' AND r.ok AND r.user_id IS NOT NULL"""
+
+SIGNUP_CTE = r"""
+su AS (
+  SELECT req_id, received_at, uid_norm, b_first, b_last, ok,
+         trim(b_first, ' ' || chr(9) || chr(10) || chr(13)) AS f1,
+         trim(b_last, ' ' || chr(9) || chr(10) || chr(13)) AS l1
+  FROM judged_bodies WHERE op = 'signup'
+), su_judged AS (
+  SELECT *, CASE WHEN uid_norm IS NULL THEN 'bad_uid' WHEN NOT ok THEN 'bad_body'
+                 WHEN length(f1) = 0 OR length(l1) = 0 OR length(f1) > 64 OR length(l1) > 64 THEN 'bad_name'
+                 WHEN uid_norm IN (SELECT lower(uid) FROM account_users WHERE uid IS NOT NULL) THEN 'uid_taken' END AS r0
+  FROM su
+), su_first AS (
+  SELECT *, CASE WHEN r0 IS NULL AND row_number() OVER (PARTITION BY uid_norm, r0 IS NULL
+                                                        ORDER BY received_at, req_id) > 1
+                 THEN 'duplicate_uid' ELSE r0 END AS reason
+  FROM su_judged
+), accepted AS (
+  SELECT req_id, uid_norm AS uid, f1 AS first_name, l1 AS last_name,
+         (SELECT max(id) FROM account_users) + 1 + req_id - min(req_id) OVER () AS id
+  FROM su_first WHERE reason IS NULL
+)"""
+
+SIGNUP_USERS_SQL = ("WITH " + DISTINCT_REQUESTS_CTE + ", " + BODIES_CTE + ", " + SIGNUP_CTE
+                    + "\nSELECT req_id, id, uid, first_name, last_name FROM accepted")
+
+
+def load_signups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Accept sign-ups, quarantine rejected ones with a reason, write a new users snapshot.
+
+    Returns the accepted sign-ups with their new ids. The stored users table is
+    left unchanged; the new snapshot is written beside the quarantine.
+    """
+    from tickbars.session import scratch_path
+    from tickbars.sources.sinks import write_snapshot
+    root = out.rstrip("/") if out else scratch_path(spark, "signups")
+    users = _t(spark, folder, "account_users")
+    judged = judged_signups(spark, folder)
+    write_snapshot(judged.select("req_id", "received_at", "uid", "uid_norm", "first_name", "last_name", "reason"),
+                   f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    accepted = acc.accepted_signups(judged, users)
+    write_snapshot(acc.rejected_signups(judged), f"{root}/rejected")
+    write_snapshot(acc.insert_users(users, accepted).drop("is_new"), f"{root}/users")
+    return accepted
+
+
+def users_with_signups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The new users table after the accepted sign-ups are inserted, read back from its snapshot."""
+    from tickbars.session import scratch_path
+    from tickbars.sources.sinks import write_snapshot
+    root = out.rstrip("/") if out else scratch_path(spark, "user_insert")
+    users = _t(spark, folder, "account_users")
+    accepted = acc.accepted_signups(judged_signups(spark, folder), users)
+    write_snapshot(acc.insert_users(users, accepted), f"{root}/users")
+    return spark.read.parquet(f"{root}/users")
+
+
+def users_after_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The new users table with each user's latest valid name update applied, read back from its snapshot."""
+    from tickbars.session import scratch_path
+    from tickbars.sources.sinks import write_snapshot
+    root = out.rstrip("/") if out else scratch_path(spark, "user_update")
+    stocks, currencies = _codes(spark, folder)
+    updated = acc.apply_updates(_t(spark, folder, "account_requests"), _t(spark, folder, "account_users"),
+                                stocks, currencies)
+    write_snapshot(updated, f"{root}/users")
+    return spark.read.parquet(f"{root}/users")
