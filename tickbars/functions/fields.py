@@ -29,6 +29,21 @@ def field(fields: Column, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position))
 
 
+def raw_pieces(line: Column, separator_pattern: str = ",") -> Column:
+    """The unstripped pieces of ``line`` split at every separator."""
+    return F.split(line, separator_pattern, -1)
+
+
+def piece(line: Column, position: int, separator_pattern: str = ",") -> Column:
+    """The stripped 1-based ``position``-th piece of ``line``, or null when it is shorter.
+
+    Unlike :func:`line_fields` this needs no lambda: the split is one generated
+    expression shared by every piece of the row, and stripping happens only for
+    the pieces that are read.
+    """
+    return strip_blanks(F.try_element_at(raw_pieces(line, separator_pattern), F.lit(position)))
+
+
 def parse_tick_time(date_text: Column, time_text: Column) -> Column:
     """``yyyyMMdd`` plus ``HHmmss`` on a 24-hour clock as a UTC timestamp, else null.
 

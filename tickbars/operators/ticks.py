@@ -6,9 +6,10 @@ whole-stage code generation and the scan reads only the columns it needs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import fields as fx
@@ -19,29 +20,42 @@ from tickbars.sources.tables import mark_known
 REJECT_REASONS = ("short_line", "bad_ticker", "bad_time", "bad_price", "bad_volume")
 
 
+# 1-based positions of the tick fields in a CSV tick line.
+CSV_POSITIONS = {"ticker": 1, "date": 2, "time": 3, "price": 4, "volume": 5}
+
+
 def judge_lines(lines: DataFrame, stock_codes: DataFrame, currency: str = "RUB",
                 source_col: str = "source", seq_col: str = "line_no", line_col: str = "line",
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = (), separator: str = ",",
+                positions: dict[str, int] | None = None) -> DataFrame:
     """Parse every line and give it either typed tick fields or the first reason it fails.
 
-    Output: ``source, seq, line, ticker, ts, price, volume, currency, reason`` and
-    the ``keep`` columns; ``reason`` is null exactly for valid lines. Fields after
-    the fifth are ignored.
+    Lines are split at every ``separator`` (no quoting) and each piece is
+    stripped of blanks; ``positions`` says which piece holds which field (CSV
+    order by default). Output: ``source, seq, line, ticker, ts, price, volume,
+    currency, reason`` and the ``keep`` columns; ``reason`` is null exactly for
+    valid lines. Pieces beyond the five fields are ignored.
     """
-    f = fx.line_fields(F.col(line_col))
+    pos = positions or CSV_POSITIONS
+    sep = re.escape(separator)
+    line = F.col(line_col)
+
+    def piece(name: str) -> Column:
+        return fx.piece(line, pos[name], sep)
+
     staged = lines.select(
         F.col(source_col).alias("source"),
         F.col(seq_col).cast("long").alias("seq"),
-        F.col(line_col).alias("line"),
-        F.size(f).alias("_n"),
-        fx.field(f, 1).alias("_ticker"),
-        fx.parse_tick_time(fx.field(f, 2), fx.field(f, 3)).alias("_ts"),
-        fx.parse_price(fx.field(f, 4)).alias("_price"),
-        fx.parse_volume(fx.field(f, 5)).alias("_volume"),
+        line.alias("line"),
+        F.size(fx.raw_pieces(line, sep)).alias("_n"),
+        piece("ticker").alias("_ticker"),
+        fx.parse_tick_time(piece("date"), piece("time")).alias("_ts"),
+        fx.parse_price(piece("price")).alias("_price"),
+        fx.parse_volume(piece("volume")).alias("_volume"),
         *keep,
     )
     staged = mark_known(staged, F.col("_ticker"), stock_codes, "_known")
-    reason = (F.when(F.col("_n") < 5, "short_line")
+    reason = (F.when(F.col("_n") < len(pos), "short_line")
               .when(~F.col("_known"), "bad_ticker")
               .when(F.col("_ts").isNull(), "bad_time")
               .when(F.col("_price").isNull(), "bad_price")
@@ -143,6 +157,17 @@ def with_trade_date(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("trade_date", F.to_date(F.col(ts)))
 
 
+def map_lines(lines: DataFrame, mapper, *args) -> DataFrame:
+    """Run a caller-supplied line mapper and refuse its output unless it has the tick schema.
+
+    ``mapper(lines, *args)`` returns ticks. The schema is checked on the plan,
+    before any row is computed or written.
+    """
+    ticks = mapper(lines, *args)
+    check_tick_schema(ticks)
+    return ticks.select(*TICK_COLUMNS)
+
+
 def check_tick_schema(df: DataFrame) -> None:
     """Refuse a DataFrame that lacks a tick column or has one of another type."""
     from tickbars.schemas import TICK

@@ -155,3 +155,48 @@ def bootstrap(spark: SparkSession, folder: str, out: str | None = None, database
     seed_codes(spark, code_list(spark, folder, "currency_codes"), f"{database}.currency")
     return (spark.table(f"{database}.stock").select(F.lit("stock").alias("table_name"), "code")
             .unionByName(spark.table(f"{database}.currency").select(F.lit("currency").alias("table_name"), "code")))
+
+
+def tap(df: DataFrame, lines, path: str) -> DataFrame:
+    """Write the display lines ``lines(df)`` (columns ``kind, text``) to ``path`` and return ``df`` unchanged.
+
+    The tap is a side output: ``df`` and everything derived from it are the same
+    with or without it. ``path`` may be any Parquet folder; for a console, use
+    :func:`console_sink`.
+    """
+    lines(df).write.mode("append").parquet(path)
+    return df
+
+
+def console_sink(df: DataFrame, lines, rows: int = 20) -> DataFrame:
+    """Print the first ``rows`` display lines of ``df`` to the console and return ``df`` unchanged."""
+    lines(df).show(rows, truncate=False)
+    return df
+
+
+def tick_lines_of(ticks: DataFrame) -> DataFrame:
+    from tickbars.functions import render
+    return ticks.select(F.lit("tick").alias("kind"),
+                        render.tick_line(F.col("ticker"), F.col("ts"), F.col("price"), F.col("volume"),
+                                         F.col("currency")).alias("text"))
+
+
+def bar_lines_of(bars: DataFrame) -> DataFrame:
+    from tickbars.functions import render
+    return bars.select(F.lit("bar").alias("kind"),
+                       render.bar_line(F.col("ticker"), F.col("first_ts"), F.col("open"), F.col("high"),
+                                       F.col("low"), F.col("close"), F.col("volume")).alias("text"))
+
+
+def tapped_load(spark: SparkSession, folder: str, out: str | None = None, batch: str = "load") -> DataFrame:
+    """Load the tick and bar tables while a tap captures every tick and bar as a log line.
+
+    Returns the captured lines ``(kind, text)``.
+    """
+    root = _root(spark, out, "tapped_load")
+    ticks = tap(tick_ops.valid_ticks(judged_lines(spark, folder)), tick_lines_of, f"{root}/tap")
+    sinks.write_batch(tick_table_rows(ticks), f"{root}/ticks", ["trade_date"], batch)
+    stored = sinks.read_batches(spark, f"{root}/ticks")
+    bars = tap(bar_ops.ohlcv(stored, 60), bar_lines_of, f"{root}/tap")
+    sinks.write_batch(bar_table_rows(bars), f"{root}/bars", ["trade_date"], batch)
+    return spark.read.parquet(f"{root}/tap")

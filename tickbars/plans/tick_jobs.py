@@ -71,17 +71,16 @@ def tick_line_fields(spark: SparkSession, folder: str) -> DataFrame:
 def tick_times(spark: SparkSession, folder: str) -> DataFrame:
     """The date and time fields of each line parsed into a UTC timestamp, or null."""
     lines = read_table(spark, folder, "tick_lines")
-    f = fx.line_fields(F.col("line"))
-    return lines.select("source", "line_no",
-                        fx.parse_tick_time(fx.field(f, 2), fx.field(f, 3)).alias("ts"))
+    line = F.col("line")
+    return lines.select("source", "line_no", fx.parse_tick_time(fx.piece(line, 2), fx.piece(line, 3)).alias("ts"))
 
 
 def tick_prices_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """The price field as exact decimal(19,3) and the volume field as int, or null."""
     lines = read_table(spark, folder, "tick_lines")
-    f = fx.line_fields(F.col("line"))
-    return lines.select("source", "line_no", fx.parse_price(fx.field(f, 4)).alias("price"),
-                        fx.parse_volume(fx.field(f, 5)).alias("volume"))
+    line = F.col("line")
+    return lines.select("source", "line_no", fx.parse_price(fx.piece(line, 4)).alias("price"),
+                        fx.parse_volume(fx.piece(line, 5)).alias("volume"))
 
 
 def code_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +88,7 @@ def code_usage(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "tick_lines")
     stocks = read_table(spark, folder, "user_stocks")
     funds = read_table(spark, folder, "user_funds")
-    seen = (lines.select(F.lit("ticker").alias("domain"),
-                         fx.field(fx.line_fields(F.col("line")), 1).alias("value"))
+    seen = (lines.select(F.lit("ticker").alias("domain"), fx.piece(F.col("line"), 1).alias("value"))
             .unionByName(stocks.select(F.lit("ticker").alias("domain"), F.col("stock").alias("value")))
             .unionByName(stocks.select(F.lit("currency").alias("domain"), F.col("currency").alias("value")))
             .unionByName(funds.select(F.lit("currency").alias("domain"), F.col("currency").alias("value")))
