@@ -358,3 +358,28 @@ def users_after_updates(spark: SparkSession, folder: str, out: str | None = None
                                 stocks, currencies)
     write_snapshot(updated, f"{root}/users")
     return spark.read.parquet(f"{root}/users")
+
+USERS_WITH_SIGNUPS_SQL = ("WITH " + DISTINCT_REQUESTS_CTE + ", " + BODIES_CTE + ", " + SIGNUP_CTE + """
+SELECT id, uid, first_name, last_name, false AS is_new FROM account_users
+UNION ALL SELECT id, uid, first_name, last_name, true FROM accepted""")
+
+NEW_ACCOUNT_DOCUMENTS_SQL = ("WITH " + DISTINCT_REQUESTS_CTE + ", " + BODIES_CTE + ", " + SIGNUP_CTE + """
+SELECT req_id, {'uid': uid, 'firstName': first_name, 'lastName': last_name} AS "user",
+       [] AS stocks, [] AS funds, {'value': CAST(0 AS DECIMAL(19,2)), 'currency': 'USD'} AS revenue
+FROM accepted""")
+
+USERS_AFTER_UPDATES_SQL = ("WITH " + DISTINCT_REQUESTS_CTE.replace(
+    "resolved AS (SELECT n.*, o.user_id, o.first_name, o.last_name",
+    "resolved AS (SELECT n.* EXCLUDE (uid_norm), n.uid_norm, o.user_id") + ", " + BODIES_CTE.replace(
+    "FROM norm\n", "FROM resolved\n") + r"""
+, upd AS (
+  SELECT user_id, received_at, req_id, trim(b_first, ' ' || chr(9) || chr(10) || chr(13)) AS f1,
+         trim(b_last, ' ' || chr(9) || chr(10) || chr(13)) AS l1
+  FROM judged_bodies WHERE op = 'update' AND ok AND user_id IS NOT NULL
+), win AS (
+  SELECT user_id, arg_max(f1, (received_at, req_id)) AS f1, arg_max(l1, (received_at, req_id)) AS l1
+  FROM upd WHERE length(f1) BETWEEN 1 AND 64 AND length(l1) BETWEEN 1 AND 64 GROUP BY user_id
+)
+SELECT u.id, u.uid, CASE WHEN w.user_id IS NULL THEN u.first_name ELSE w.f1 END AS first_name,
+       CASE WHEN w.user_id IS NULL THEN u.last_name ELSE w.l1 END AS last_name
+FROM account_users u LEFT JOIN win w ON w.user_id = u.id""")

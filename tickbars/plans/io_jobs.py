@@ -200,3 +200,47 @@ def tapped_load(spark: SparkSession, folder: str, out: str | None = None, batch:
     bars = tap(bar_ops.ohlcv(stored, 60), bar_lines_of, f"{root}/tap")
     sinks.write_batch(bar_table_rows(bars), f"{root}/bars", ["trade_date"], batch)
     return spark.read.parquet(f"{root}/tap")
+
+
+# --- reference SQL ----------------------------------------------------------------
+
+from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, MINUTE_BARS_BODY, uuid_sql  # noqa: E402
+
+STORED_TICKS_SQL = "WITH " + JUDGED_LINES_SQL + """
+SELECT """ + uuid_sql("'tick|' || source || '#' || CAST(seq AS VARCHAR)") + """ AS id,
+       ticker, ts, price, volume, currency, source, seq, CAST(ts AS DATE) AS trade_date
+FROM ticks"""
+
+STORED_BARS_SQL = "WITH " + JUDGED_LINES_SQL + ", bars AS (" + MINUTE_BARS_BODY.format(width=60) + """)
+SELECT """ + uuid_sql("'bar|' || ticker || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
+       *, CAST(window_start AS DATE) AS trade_date
+FROM bars"""
+
+PUBLISHED_TICKS_SQL = "WITH " + JUDGED_LINES_SQL + r"""
+SELECT ticker AS topic, ticker AS "key",
+       '{"tickerType":"' || ticker || '","time":"' || strftime(ts, '%Y-%m-%d %H:%M:%S')
+       || '","last":{"value":' || CAST(price AS VARCHAR) || ',"currency":"RUB"},"volume":'
+       || CAST(volume AS VARCHAR) || '}' AS value, source, seq AS line_no
+FROM ticks"""
+
+REPUBLISHED_SQL = 'SELECT topic, "key", value FROM tick_messages'
+
+BOOTSTRAP_SQL = """
+SELECT DISTINCT 'stock' AS table_name, code FROM stock_codes WHERE code IS NOT NULL
+UNION ALL SELECT DISTINCT 'currency', code FROM currency_codes WHERE code IS NOT NULL"""
+
+TAPPED_LINES_SQL = "WITH " + JUDGED_LINES_SQL + r"""
+, bars AS (
+  SELECT ticker, min(ts) AS first_ts, arg_min(price, (ts, seq, source)) AS o, max(price) AS h, min(price) AS l,
+         arg_max(price, (ts, seq, source)) AS c, sum(volume) AS v
+  FROM ticks GROUP BY ticker, date_trunc('minute', ts)
+)
+SELECT 'tick' AS kind,
+       ticker || ' ' || strftime(ts, '%Y-%m-%d %H:%M:%S') || ' ' || CAST(price AS VARCHAR) || ' '
+       || CAST(volume AS VARCHAR) || ' ' || currency AS text
+FROM ticks
+UNION ALL
+SELECT 'bar', 'OHLC1m[' || ticker || ' , ' || strftime(first_ts, '%Y-%m-%d %H:%M:%S') || ', ' || CAST(o AS VARCHAR)
+       || ', ' || CAST(h AS VARCHAR) || ' ' || CAST(l AS VARCHAR) || ' ' || CAST(c AS VARCHAR) || ' '
+       || CAST(v AS VARCHAR) || ']'
+FROM bars"""
