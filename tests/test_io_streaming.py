@@ -150,3 +150,31 @@ def test_watched_folder_bars(spark, workdir):
     stream_jobs.watched_file_bars(spark, f"{workdir}/in", codes, f"{workdir}/out")
     assert spark.read.parquet(f"{workdir}/out/bars").count() == 2
     assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
+
+
+def _write_frames(path, rows, mtime):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    table = pa.table({
+        "frame_id": pa.array([r[0] for r in rows], pa.int64()),
+        "conn_id": pa.array(["c1"] * len(rows)),
+        "kind": pa.array([r[1] for r in rows]),
+        "payload": pa.array([r[2] for r in rows]),
+        "received_at": pa.array([dt.datetime(2024, 3, 4, 10)] * len(rows), pa.timestamp("us", tz="UTC")),
+    })
+    pq.write_table(table, path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_frames_published_once_across_restart(spark, workdir, codes):
+    good = _message("2024-03-04 10:00:00", 1.5)
+    _write_frames(f"{workdir}/frames/a.parquet",
+                  [(1, "text", good), (2, "binary", "00ff"), (3, "text_streamed", good[:10]), (4, "text", "{bad")],
+                  1_700_000_000)
+    _write_frames(f"{workdir}/frames/b.parquet", [(5, "text", good)], 1_700_000_001)
+    stream_jobs.frames_to_topics(spark, f"{workdir}/frames", *codes, f"{workdir}/out", files_per_batch=1)
+    _write_frames(f"{workdir}/frames/c.parquet", [(6, "text", good), (7, "binary_streamed", None)], 1_700_000_002)
+    stream_jobs.frames_to_topics(spark, f"{workdir}/frames", *codes, f"{workdir}/out", files_per_batch=1)
+    published = topics.read_topics(spark, f"{workdir}/out/topics")
+    assert sorted(r.frame_id for r in published.collect()) == [1, 5, 6]
+    assert {r.topic for r in published.collect()} == {"FXUS"}
+    assert [r.reason for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()] == ["bad_json"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import ids
 from tickbars.functions import json_bodies as jb
 from tickbars.schemas import FUND_LIST, MONEY, STOCK_LIST
-from tickbars.sources.tables import mark_known
+from tickbars.sources.tables import broadcast_if_small, mark_known
 
 NAME_MAX = 64
 CODE_MAX = 8
@@ -24,8 +24,13 @@ NAME_BLANKS = " \t\r\n"
 # --- the request log -----------------------------------------------------------------
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``req_id``; rows with one req_id are copies of one request."""
-    return requests.dropDuplicates(["req_id"])
+    """One row per ``req_id``; rows with one req_id are copies of one request.
+
+    Because the copies are identical, a distinct over all columns keeps the
+    same rows as a per-id choice, and plans as a map-side-combined hash
+    aggregate instead of a sort-based ``first`` per id.
+    """
+    return requests.distinct()
 
 
 def uid_forms(requests: DataFrame) -> DataFrame:
@@ -212,8 +217,8 @@ def orphans(users: DataFrame, stocks: DataFrame, funds: DataFrame, stock_codes:
         miss = c.join(parent, c["_v"] == parent["_ref"], "left_anti")
         return miss.select(F.lit(table).alias("table_name"), "id", F.lit(f"{table}.{column}").alias("rule"))
 
-    stock_ref = F.broadcast(stock_codes.select(F.col("code").alias("_ref")))
-    cur_ref = F.broadcast(currency_codes.select(F.col("code").alias("_ref")))
+    stock_ref = broadcast_if_small(stock_codes.select(F.col("code").alias("_ref")))
+    cur_ref = broadcast_if_small(currency_codes.select(F.col("code").alias("_ref")))
     parts = [
         broken(stocks, "user_stocks", "user_id", user_ids),
         broken(stocks, "user_stocks", "stock", stock_ref),
@@ -274,7 +279,7 @@ def positions(stocks: DataFrame, users: DataFrame, stock_codes: DataFrame) -> Da
     """Net quantity and lot count per (user, stock) over lots of known users and stocks."""
     lots = (stocks.where(F.col("quantity").isNotNull())
             .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-            .join(F.broadcast(stock_codes.select(F.col("code").alias("stock"))), "stock", "left_semi"))
+            .join(broadcast_if_small(stock_codes.select(F.col("code").alias("stock"))), "stock", "left_semi"))
     return lots.groupBy("user_id", "stock").agg(
         F.sum(F.col("quantity").cast("long")).alias("quantity"), F.count(F.lit(1)).alias("lots"))
 
@@ -297,7 +302,8 @@ def flag_late(requests: DataFrame, block: int = REQUEST_BLOCK) -> DataFrame:
     within = Window.partitionBy("_block").orderBy("req_id").rowsBetween(Window.unboundedPreceding, -1)
     run = reqs.withColumn("_run", F.max("received_at").over(within))
     prev = F.greatest("_run", "_carry")
-    out = run.join(F.broadcast(carried), "_block", "left")
+    # One row per block of ids; adaptive execution broadcasts it.
+    out = run.join(carried, "_block", "left")
     return out.select("req_id", "received_at", "op", "uid", "body",
                       F.coalesce(F.col("received_at") < prev, F.lit(False)).alias("late"))
 

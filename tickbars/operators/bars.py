@@ -17,11 +17,12 @@ because a streaming aggregation with a watermark takes a single grouping.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,18 +164,45 @@ def apply_window_function(ticks: DataFrame, fn: Callable[[pa.Table], pa.Table],
     ``fn`` receives one Arrow table per group with the tick columns plus
     ``window_start`` and ``window_end`` and returns an Arrow table of ``schema``
     with any number of rows. A group is one instrument's ticks of one window.
-    Groups travel as Arrow batches (``applyInArrow``), which costs far less per
-    group than a pandas conversion; :func:`pandas_window_function` adapts a
-    pandas function.
+
+    Groups are hash-partitioned by (ticker, window start) and sorted within
+    each partition by group and trade order; ``mapInArrow`` then walks the
+    partition's Arrow batches, cutting them at group boundaries and carrying
+    only the last, possibly unfinished group into the next batch. Each call
+    sees exactly one whole group, and no per-group serialization round trip
+    is paid. :func:`pandas_window_function` adapts a pandas function.
     """
     w = window_of(F.col("ts"), width_seconds)
     staged = ticks.select("ticker", "ts", "price", "volume", "currency", "source", "seq",
                           w.start.alias("window_start"), w.end.alias("window_end"))
-
-    def ordered(table: pa.Table) -> pa.Table:
-        return fn(table.sort_by([("ts", "ascending"), ("seq", "ascending"), ("source", "ascending")]))
-
-    return staged.groupBy("ticker", "window_start").applyInArrow(ordered, schema)
+    arranged = (staged.repartition("ticker", "window_start")
+                .sortWithinPartitions("ticker", "window_start", "ts", "seq", "source"))
+    out_schema = schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if carry is not None:
+                table = pa.concat_tables([carry, table])
+            if table.num_rows == 0:
+                continue
+            starts = _group_starts(table)
+            for a, b in zip(starts[:-1], starts[1:]):
+                yield from fn(table.slice(a, b - a)).to_batches()
+            carry = table.slice(starts[-1])
+        if carry is not None and carry.num_rows:
+            yield from fn(carry).to_batches()
+
+    return arranged.mapInArrow(run, out_schema)
+
+
+def _group_starts(table: pa.Table) -> list[int]:
+    """Row positions where a new (ticker, window_start) group begins, sorted input assumed."""
+    ticker = table.column("ticker").to_numpy(zero_copy_only=False)
+    start = table.column("window_start").cast(pa.int64()).to_numpy()
+    change = np.flatnonzero((ticker[1:] != ticker[:-1]) | (start[1:] != start[:-1])) + 1
+    return [0, *change.tolist()]
 
 
 def pandas_window_function(fn: Callable[[pd.DataFrame], pd.DataFrame],
@@ -196,16 +224,21 @@ PRICE_LEVELS_SCHEMA = ("ticker string, window_start timestamp, price decimal(19,
 
 def price_levels(group: pa.Table) -> pa.Table:
     """One row per distinct price of a window: tick count, volume and first position (1-based)."""
-    n = group.num_rows
-    ranked = group.select(["price", "volume"]).append_column(
-        "rank", pa.array(np.arange(1, n + 1, dtype="int32")))
-    agg = ranked.group_by("price").aggregate([("price", "count"), ("volume", "sum"), ("rank", "min")])
-    m = agg.num_rows
+    encoded = pc.dictionary_encode(group.column("price")).combine_chunks()
+    codes = encoded.indices.to_numpy()
+    m = len(encoded.dictionary)
+    ticks = np.bincount(codes, minlength=m)
+    volume = np.zeros(m, dtype="int64")
+    np.add.at(volume, codes, group.column("volume").to_numpy().astype("int64"))
+    # Dictionary codes follow first appearance, so each price's first position
+    # is the least position holding its code.
+    first = np.full(m, len(codes), dtype="int64")
+    np.minimum.at(first, codes, np.arange(len(codes)))
     return pa.table({
-        "ticker": pa.repeat(group.column("ticker")[0], m) if m else pa.array([], pa.string()),
+        "ticker": pa.repeat(group.column("ticker")[0], m),
         "window_start": pa.repeat(group.column("window_start")[0], m),
-        "price": agg.column("price"),
-        "ticks": agg.column("price_count").cast(pa.int64()),
-        "volume": agg.column("volume_sum").cast(pa.int64()),
-        "first_rank": agg.column("rank_min").cast(pa.int32()),
+        "price": encoded.dictionary,
+        "ticks": pa.array(ticks, pa.int64()),
+        "volume": pa.array(volume, pa.int64()),
+        "first_rank": pa.array(first + 1, pa.int32()),
     })

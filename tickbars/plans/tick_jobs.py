@@ -15,7 +15,7 @@ from tickbars.functions import fields as fx
 from tickbars.functions import render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import ticks as tick_ops
-from tickbars.sources.tables import code_list, read_table
+from tickbars.sources.tables import broadcast_if_small, code_list, read_table
 
 
 def judged_lines(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +96,7 @@ def code_usage(spark: SparkSession, folder: str) -> DataFrame:
     counted = seen.groupBy("domain", "value").agg(F.count(F.lit(1)).alias("rows"))
     codes = (code_list(spark, folder, "stock_codes").select(F.lit("ticker").alias("_d"), "code")
              .unionByName(code_list(spark, folder, "currency_codes").select(F.lit("currency").alias("_d"), "code")))
-    known = F.broadcast(codes)
+    known = broadcast_if_small(codes)
     joined = counted.join(known, (F.col("domain") == F.col("_d")) & (F.col("value") == F.col("code")), "left")
     return joined.select("domain", "value", F.col("code").isNotNull().alias("valid"), "rows")
 

@@ -9,16 +9,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table stored in fewer splits than the session has cores
+    (for example one file with one row group) is dealt round-robin over the
+    cores once, so that parsing it is not one task's work. A table with at
+    least that many splits, as any large table has, is read as it lies.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the planner shuffles it instead of copying it to every task.
+    The check reads at most ``max_rows + 1`` rows, so it is meant for stored
+    small tables such as code lists. A larger side is returned unmarked and is
+    shuffled instead of copied to every task. Small sides that are computed
+    inside a job are left to adaptive execution, which switches a join to a
+    broadcast from the measured size of the finished shuffle stage.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
