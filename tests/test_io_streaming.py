@@ -178,3 +178,19 @@ def test_frames_published_once_across_restart(spark, workdir, codes):
     assert sorted(r.frame_id for r in published.collect()) == [1, 5, 6]
     assert {r.topic for r in published.collect()} == {"FXUS"}
     assert [r.reason for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()] == ["bad_json"]
+
+
+def test_streaming_window_function(spark, workdir, codes):
+    from tickbars.operators import bars as bar_ops
+    from tickbars.operators import messages as msg_ops
+    for i, rows in enumerate(LATE_CASE[:3]):
+        _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
+    decoded = stream_jobs.decoded_log_stream(spark, f"{workdir}/log", *codes)
+    ticks = msg_ops.message_ticks(decoded.select("topic", "partition", "offset", *msg_ops.TICK_FIELDS, "reason"))
+    levels = stream_jobs.stream_window_function(ticks, bar_ops.price_levels, bar_ops.PRICE_LEVELS_SCHEMA)
+    q = stream_jobs.start_parquet(levels, f"{workdir}/levels", f"{workdir}/ck")
+    q.awaitTermination(300)
+    rows = sorted((r.window_start.strftime("%H:%M"), r.price, r.first_rank)
+                  for r in spark.read.parquet(f"{workdir}/levels").collect())
+    assert rows == [("10:00", Decimal("1.000"), 1), ("10:00", Decimal("2.000"), 2), ("10:00", Decimal("3.000"), 3),
+                    ("10:02", Decimal("4.000"), 1)]

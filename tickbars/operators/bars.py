@@ -99,17 +99,38 @@ def ohlcv_unkeyed(ticks: DataFrame, width_seconds: int = 60) -> DataFrame:
                        "ticker", "currency", "first_ts", "open", "high", "low", "close", "volume")
 
 
-def bar_aggregates(ts: str = "ts") -> list[Column]:
-    """The bar aggregate as one stage, for streaming queries."""
-    order = F.struct(F.col(ts), F.col("seq"), F.col("source"))
-    return [
-        F.min(ts).alias("first_ts"),
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum(F.col("volume").cast("long")).alias("volume"),
-    ]
+def trade_order(order: Sequence[str] = ("ts", "seq", "source")) -> Column:
+    """The order of trades within a bar, as one comparable struct."""
+    return F.struct(*[F.col(c) for c in order])
+
+
+def open_close(order: Column) -> list[Column]:
+    """Open and close: the prices of the first and last trade in ``order`` (never first()/last())."""
+    return [F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")]
+
+
+def high_low() -> list[Column]:
+    """High and low: the greatest and least price, compared as numbers."""
+    return [F.max("price").alias("high"), F.min("price").alias("low")]
+
+
+def total_volume() -> Column:
+    """Traded volume as a 64-bit sum, so it cannot wrap."""
+    return F.sum(F.col("volume").cast("long")).alias("volume")
+
+
+def first_labels(ts: str, order: Column, labels: Sequence[str] = ()) -> list[Column]:
+    """Time of the first trade, and the ``labels`` columns taken from the first trade."""
+    return [F.min(ts).alias("first_ts"), *[F.min_by(c, order).alias(c) for c in labels]]
+
+
+def bar_aggregates(ts: str = "ts", order: Sequence[str] = ("ts", "seq", "source"),
+                   labels: Sequence[str] = ()) -> list[Column]:
+    """The bar aggregate as one stage (used by streaming queries), built from the four parts."""
+    o = trade_order(order)
+    oc = open_close(o)
+    hl = high_low()
+    return [*first_labels(ts, o, labels), oc[0], hl[0], hl[1], oc[1], total_volume()]
 
 
 def daily_from_minutes(bars: DataFrame) -> DataFrame:
