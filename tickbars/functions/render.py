@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
-# The original feed formatted times with a 12-hour hour field and no AM/PM marker.
+# Legacy message text: the hour on a 12-hour clock and no AM/PM marker, so 13:05 reads 01:05.
 TIME_TEXT_12H = "yyyy-MM-dd hh:mm:ss"
 
 

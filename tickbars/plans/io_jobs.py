@@ -15,7 +15,7 @@ from tickbars.functions import ids
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import messages as msg_ops
 from tickbars.operators import ticks as tick_ops
-from tickbars.plans.tick_jobs import judged_lines
+from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, MINUTE_BARS_BODY, judged_lines, uuid_sql
 from tickbars.session import scratch_path
 from tickbars.sources import sinks, topics
 from tickbars.sources.tables import code_list, read_table
@@ -204,7 +204,6 @@ def tapped_load(spark: SparkSession, folder: str, out: str | None = None, batch:
 
 # --- reference SQL ----------------------------------------------------------------
 
-from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, MINUTE_BARS_BODY, uuid_sql  # noqa: E402
 
 STORED_TICKS_SQL = "WITH " + JUDGED_LINES_SQL + """
 SELECT """ + uuid_sql("'tick|' || source || '#' || CAST(seq AS VARCHAR)") + """ AS id,
