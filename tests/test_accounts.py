@@ -102,3 +102,17 @@ def test_odd_account_tables(spark, odd):
     users = spark.read.parquet(f"{odd}/account_users.parquet").count()
     assert account_jobs.account_documents(spark, odd).count() == users
     assert account_jobs.lookup_answers(spark, odd).count() > 0
+
+
+def test_daily_account_estimate_within_five_percent(spark, sf001):
+    from tickbars.functions.ids import normalize_uid
+    from tickbars.plans import account_jobs
+    reqs = spark.read.parquet(f"{sf001}/account_requests.parquet").distinct()
+    exact = {r.day: (r.n, r.k) for r in reqs.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct(normalize_uid(F.col("uid"))).alias("k")).collect()}
+    got = account_jobs.daily_accounts(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, k = exact[r.day]
+        assert r.requests == n
+        assert abs(r.accounts_est - k) <= round(0.05 * k)

@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# A table in at most this many splits may be spread over the cores at read.
+SPREAD_MAX_SPLITS = 64
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    With ``spread``, a table stored in fewer splits than the session has cores
-    (for example one file with one row group) is dealt round-robin over the
-    cores once, so that parsing it is not one task's work. A table with at
-    least that many splits, as any large table has, is read as it lies.
+    With ``spread``, a table stored in fewer splits than the session has cores,
+    and in at most ``SPREAD_MAX_SPLITS`` splits (for example one file with one
+    row group), is dealt round-robin over the cores once so that parsing it
+    is not one task's work. Round-robin names no column, so column pruning
+    still reaches the scan, and Spark sorts before dealing so that a retry
+    gives the same partitions. A large table is read as it lies.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        splits = df.rdd.getNumPartitions()
+        if splits < cores and splits <= SPREAD_MAX_SPLITS:
             df = df.repartition(cores)
     return df
 
