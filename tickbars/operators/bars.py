@@ -209,8 +209,10 @@ def apply_window_function(ticks: DataFrame, fn: Callable[[pa.Table], pa.Table],
             if table.num_rows == 0:
                 continue
             starts = _group_starts(table)
-            for a, b in zip(starts[:-1], starts[1:]):
-                yield from fn(table.slice(a, b - a)).to_batches()
+            # Results of one input batch go back to the JVM as one batch.
+            outs = [fn(table.slice(a, b - a)) for a, b in zip(starts[:-1], starts[1:])]
+            if outs:
+                yield from pa.concat_tables(outs).combine_chunks().to_batches()
             carry = table.slice(starts[-1])
         if carry is not None and carry.num_rows:
             yield from fn(carry).to_batches()
