@@ -153,10 +153,6 @@ def file_audit(judged: DataFrame, violations: DataFrame) -> DataFrame:
                     "first_ts", "last_ts", F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines")))
 
 
-def with_trade_date(df: DataFrame, ts: str = "ts") -> DataFrame:
-    return df.withColumn("trade_date", F.to_date(F.col(ts)))
-
-
 def map_lines(lines: DataFrame, mapper, *args) -> DataFrame:
     """Run a caller-supplied line mapper and refuse its output unless it has the tick schema.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions import ids
+from tickbars.functions import ids, render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import messages as msg_ops
 from tickbars.operators import ticks as tick_ops
@@ -64,8 +64,7 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None, batch: st
     root = _root(spark, out, "backfill")
     judged = judged_lines(spark, folder)
     sinks.write_batch(tick_table_rows(tick_ops.valid_ticks(judged)), f"{root}/ticks", ["trade_date"], batch)
-    rejects = tick_ops.rejected_lines(judged).withColumn("load_date", F.current_date())
-    sinks.write_batch(rejects.drop("load_date"), f"{root}/quarantine", [], batch)
+    sinks.write_batch(tick_ops.rejected_lines(judged), f"{root}/quarantine", [], batch)
     stored = sinks.read_batches(spark, f"{root}/ticks")
     bars = bar_table_rows(bar_ops.ohlcv(stored, 60))
     bars.write.mode("overwrite").partitionBy("trade_date").parquet(f"{root}/bars")
@@ -175,14 +174,12 @@ def console_sink(df: DataFrame, lines, rows: int = 20) -> DataFrame:
 
 
 def tick_lines_of(ticks: DataFrame) -> DataFrame:
-    from tickbars.functions import render
     return ticks.select(F.lit("tick").alias("kind"),
                         render.tick_line(F.col("ticker"), F.col("ts"), F.col("price"), F.col("volume"),
                                          F.col("currency")).alias("text"))
 
 
 def bar_lines_of(bars: DataFrame) -> DataFrame:
-    from tickbars.functions import render
     return bars.select(F.lit("bar").alias("kind"),
                        render.bar_line(F.col("ticker"), F.col("first_ts"), F.col("open"), F.col("high"),
                                        F.col("low"), F.col("close"), F.col("volume")).alias("text"))
