@@ -193,3 +193,20 @@ def test_streaming_window_function(spark, workdir, codes):
                   for r in spark.read.parquet(f"{workdir}/levels").collect())
     assert rows == [("10:00", Decimal("1.000"), 1), ("10:00", Decimal("2.000"), 2), ("10:00", Decimal("3.000"), 3),
                     ("10:02", Decimal("4.000"), 1)]
+
+
+def test_stream_bars_equal_batch_bars_for_closed_windows(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+    from tickbars.operators import bars as bar_ops
+    from tickbars.plans import message_jobs
+    from tickbars.sources.tables import code_list
+    msgs = spark.read.parquet(f"{sf001}/tick_messages.parquet")
+    topics.publish(msgs, f"{workdir}/log", order_cols=("partition", "offset", "timestamp"))
+    stream_jobs.message_bars(spark, f"{workdir}/log", code_list(spark, sf001, "stock_codes"),
+                             code_list(spark, sf001, "currency_codes"), f"{workdir}/bars", f"{workdir}/ck")
+    streamed = spark.read.parquet(f"{workdir}/bars")
+    ticks = message_jobs.log_ticks(spark, sf001)
+    last = ticks.agg(F.max("ts")).first()[0]
+    batch = bar_ops.ohlcv(ticks).where(F.col("window_end") <= F.lit(last))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert streamed.count() > 0
