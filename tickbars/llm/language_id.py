@@ -106,13 +106,17 @@ def labelled_snippets(docs: DataFrame, per_language: int) -> DataFrame:
     """``lang, snippet``: about ``per_language`` windows of text for each label, each from another document.
 
     Documents are drawn by a hash of their id at a rate that follows from the label's number of documents,
-    and the window by a hash of the text, so the choice repeats and no label sorts or gathers its documents.
+    and the window by a hash of the text, so the choice repeats and no text is shuffled. The driver holds
+    one rate per label, as the model has one output per label.
     """
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    rates = labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("rate"))
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return labelled.select("lang", F.col("text").alias("snippet"))
+    rates = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
     last = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return labelled.join(rates, "lang").where(draw < F.col("rate")).select(
+    return labelled.where(draw < rates[F.col("lang")]).select(
         "lang", F.substring("text", F.pmod(F.xxhash64("text"), last).cast("int") + 1, F.lit(WINDOW)).alias("snippet"))
 
 
