@@ -11,16 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def is_one_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object and nothing else.
+
+    The text is parsed as a member of a larger object, so anything before or after it changes that object.
+    """
+    outer = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    members = F.size(outer.cast("map<string,variant>"))
+    return F.coalesce((members == 2) & F.schema_of_variant(F.try_variant_get(outer, "$.v", "variant"))
+                      .startswith("OBJECT"), F.lit(False))
+
+
 def parse_body(body: Column) -> Column:
     """The body as VARIANT when it is one JSON object, else null."""
-    v = F.try_parse_json(body)
-    trimmed = F.btrim(body, F.lit(" \t\r\n"))
-    one_object = (F.schema_of_variant(v).startswith("OBJECT") & trimmed.startswith("{")
-                  & trimmed.endswith("}"))
-    return F.when(one_object, v)
+    return F.when(is_one_object(body), F.try_parse_json(body))
 
 
 def _field(v: Column, name: str) -> Column:
@@ -41,7 +49,8 @@ def number_field(v: Column, name: str) -> Column:
     """Field ``name`` as decimal(38,18) when it is a JSON number or a string holding one."""
     t = json_type(v, name)
     as_number = F.try_variant_get(v, f"$.{name}", "decimal(38,18)")
-    as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("decimal(38,18)")
+    text = F.try_variant_get(v, f"$.{name}", "string")
+    as_text = F.when(text.rlike(JSON_NUMBER), text.try_cast("decimal(38,18)"))
     return F.when(t.rlike(NUMERIC_TYPES), as_number).when(t == "STRING", as_text)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickbars.functions.json_bodies import is_one_object
 from tickbars.functions.render import price_text, time_text
 
 TYPED_TICK = ("tickerType string, time string, "
@@ -24,9 +25,7 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is one complete JSON object (white space around it allowed)."""
-    trimmed = F.btrim(value, F.lit(" \t\r\n"))
-    return (value.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-            & F.json_object_keys(value).isNotNull())
+    return is_one_object(value)
 
 
 def parse_message_time(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import ids
 from tickbars.functions import json_bodies as jb
 from tickbars.schemas import FUND_LIST, MONEY, STOCK_LIST
-from tickbars.sources.tables import broadcast_if_small, mark_known
+from tickbars.sources.tables import mark_known
 
 NAME_MAX = 64
 CODE_MAX = 8
@@ -217,8 +217,8 @@ def orphans(users: DataFrame, stocks: DataFrame, funds: DataFrame, stock_codes:
         miss = c.join(parent, c["_v"] == parent["_ref"], "left_anti")
         return miss.select(F.lit(table).alias("table_name"), "id", F.lit(f"{table}.{column}").alias("rule"))
 
-    stock_ref = broadcast_if_small(stock_codes.select(F.col("code").alias("_ref")))
-    cur_ref = broadcast_if_small(currency_codes.select(F.col("code").alias("_ref")))
+    stock_ref = stock_codes.select(F.col("code").alias("_ref"))
+    cur_ref = currency_codes.select(F.col("code").alias("_ref"))
     parts = [
         broken(stocks, "user_stocks", "user_id", user_ids),
         broken(stocks, "user_stocks", "stock", stock_ref),
@@ -279,7 +279,7 @@ def positions(stocks: DataFrame, users: DataFrame, stock_codes: DataFrame) -> Da
     """Net quantity and lot count per (user, stock) over lots of known users and stocks."""
     lots = (stocks.where(F.col("quantity").isNotNull())
             .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-            .join(broadcast_if_small(stock_codes.select(F.col("code").alias("stock"))), "stock", "left_semi"))
+            .join(stock_codes.select(F.col("code").alias("stock")), "stock", "left_semi"))
     return lots.groupBy("user_id", "stock").agg(
         F.sum(F.col("quantity").cast("long")).alias("quantity"), F.count(F.lit(1)).alias("lots"))
 

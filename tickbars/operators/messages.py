@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import json_ticks as jt
 from tickbars.functions.ids import tick_id
+from tickbars.functions.json_bodies import JSON_NUMBER
 from tickbars.functions.render import price_text, time_text
 from tickbars.schemas import TICK_COLUMNS
 from tickbars.sources.tables import mark_known
@@ -33,7 +34,7 @@ def judge_values(df: DataFrame, stock_codes: DataFrame, currency_codes: DataFram
     staged = staged.withColumns({
         "_ticker": F.col("_t.tickerType"),
         "_ts": jt.parse_message_time(F.col("_t.time")),
-        "_price": jt.exact_price(F.col("_t.last.value")),
+        "_price": F.when(F.col("_s.last.value").rlike(JSON_NUMBER), jt.exact_price(F.col("_t.last.value"))),
         "_currency": F.col("_t.last.currency"),
         "_volume": jt.whole_volume(F.col("_t.volume")),
         "_missing": (F.col("_s.tickerType").isNull() | F.col("_s.time").isNull()

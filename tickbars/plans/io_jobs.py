@@ -8,6 +8,8 @@ the session's shared checkpoint folder is used.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +83,12 @@ def files_to_topics(spark: SparkSession, folder: str, out: str | None = None, ba
     judged = judged_lines(spark, folder)
     sinks.write_batch(tick_ops.rejected_lines(judged), f"{root}/quarantine", [], batch)
     valid = tick_ops.valid_ticks(judged)
-    encoded = msg_ops.encode_ticks(valid).join(valid.select("source", "seq", "ticker"), ["source", "seq"])
-    records = encoded.select(F.col("ticker").alias("topic"), F.col("ticker").alias("key"),
+    ticker = F.get_json_object("json", "$.tickerType")
+    records = msg_ops.encode_ticks(valid).select(ticker.alias("topic"), ticker.alias("key"),
                              F.col("json").alias("value"), "source", F.col("seq").alias("line_no"))
     topics.publish(records, f"{root}/topics", order_cols=("source", "line_no"), batch=batch)
-    return topics.read_topics(spark, f"{root}/topics").select("topic", "key", "value", "source", "line_no")
+    return topics.read_topics(spark, f"{root}/topics").orderBy("topic", "source", "line_no").select(
+        "topic", "key", "value", "source", "line_no")
 
 
 def frames_to_topics(spark: SparkSession, folder: str, out: str | None = None, batch: str = "load") -> DataFrame:
@@ -108,7 +111,7 @@ def republish(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     path = _root(spark, out, "topic_sink")
     msgs = read_table(spark, folder, "tick_messages")
     topics.publish(msgs, path, order_cols=("partition", "offset"))
-    return topics.read_topics(spark, path).select("topic", "key", "value")
+    return topics.read_topics(spark, path).orderBy("topic", "partition", "offset").select("topic", "key", "value")
 
 
 # Declared columns of the tables the loaders write, as Spark SQL DDL.
@@ -143,12 +146,15 @@ def seed_codes(spark: SparkSession, codes: DataFrame, table: str) -> None:
     missing.write.insertInto(table)
 
 
-def bootstrap(spark: SparkSession, folder: str, out: str | None = None, database: str = "tickbars") -> DataFrame:
+def bootstrap(spark: SparkSession, folder: str, out: str | None = None, database: str | None = None) -> DataFrame:
     """Create the tick, bar and account tables where missing and seed the two code tables.
 
+    Without a ``database``, its name follows from the output root, so two roots never share tables.
+
     Returns the code tables' contents as ``(table_name, code)``.
     """
     root = _root(spark, out, "warehouse")
+    database = database or f"tickbars_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
     create_tables(spark, root, database)
     seed_codes(spark, code_list(spark, folder, "stock_codes"), f"{database}.stock")
     seed_codes(spark, code_list(spark, folder, "currency_codes"), f"{database}.currency")
@@ -167,9 +173,10 @@ def tap(df: DataFrame, lines, path: str) -> DataFrame:
     return df
 
 
-def console_sink(df: DataFrame, lines, rows: int = 20) -> DataFrame:
-    """Print the first ``rows`` display lines of ``df`` to the console and return ``df`` unchanged."""
-    lines(df).show(rows, truncate=False)
+def console_sink(df: DataFrame, lines) -> DataFrame:
+    """Print every display line of ``df`` to the console, a partition at a time, and return ``df`` unchanged."""
+    for row in lines(df).select("text").toLocalIterator():
+        print(row.text)
     return df
 
 

@@ -15,7 +15,9 @@ from tickbars.functions import fields as fx
 from tickbars.functions import render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import ticks as tick_ops
-from tickbars.sources.tables import broadcast_if_small, code_list, read_table
+from tickbars.session import scratch_path
+from tickbars.sources.sinks import write_snapshot
+from tickbars.sources.tables import code_list, read_table
 
 
 def judged_lines(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,9 +35,14 @@ def parsed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return file_ticks(spark, folder)
 
 
-def rejected_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that is not a valid trade, with the first reason it fails."""
-    return tick_ops.rejected_lines(judged_lines(spark, folder))
+def rejected_tick_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every line that is not a valid trade, with the first reason it fails, to a quarantine table.
+
+    Returns the table as read back from ``out``, a new folder.
+    """
+    path = out or scratch_path(spark, "quarantine")
+    write_snapshot(tick_ops.rejected_lines(judged_lines(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def minute_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +103,7 @@ def code_usage(spark: SparkSession, folder: str) -> DataFrame:
     counted = seen.groupBy("domain", "value").agg(F.count(F.lit(1)).alias("rows"))
     codes = (code_list(spark, folder, "stock_codes").select(F.lit("ticker").alias("_d"), "code")
              .unionByName(code_list(spark, folder, "currency_codes").select(F.lit("currency").alias("_d"), "code")))
-    known = broadcast_if_small(codes)
+    known = codes
     joined = counted.join(known, (F.col("domain") == F.col("_d")) & (F.col("value") == F.col("code")), "left")
     return joined.select("domain", "value", F.col("code").isNotNull().alias("valid"), "rows")
 

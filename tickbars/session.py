@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,8 +40,9 @@ def build_session(master: str | None = None, app_name: str = "tickbars",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent (a local run or a test), a private folder is
-    created once and registered as the checkpoint folder of this session.
+    When the setting is absent in a local run, a private folder is created once
+    and registered as the checkpoint folder of this session. On a cluster its
+    absence is an error, since executors don't share the driver's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # getCheckpointDir returns a per-application child folder.
             root = os.path.dirname(root.rstrip("/"))
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickbars-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

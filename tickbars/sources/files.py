@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 LINE_SEPARATOR = "\n"
 
 
-def _path_part(uri_column) -> F.Column:
+def path_part(uri_column) -> F.Column:
     """The path of a file URI without scheme and authority, percent-decoding undone."""
-    return F.url_decode(F.regexp_replace(uri_column, r"^[a-zA-Z][a-zA-Z0-9+.\-]*:(//[^/]*)?", ""))
+    path = F.regexp_replace(uri_column, r"^[a-zA-Z][a-zA-Z0-9+.\-]*:(//[^/]*)?", "")
+    # A plus sign in a path stands for itself.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def scan_tick_files(spark: SparkSession, directory: str) -> DataFrame:
@@ -39,6 +41,6 @@ def scan_tick_files(spark: SparkSession, directory: str) -> DataFrame:
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_skip"))
     out = numbered.join(offsets, ["_file", "_block"])
-    path = _path_part(F.col("_file"))
+    path = path_part(F.col("_file"))
     source = F.substring(path, len(root) + 2, 1 << 30)
     return out.select(source.alias("source"), (F.col("_skip") + F.col("_n")).cast("long").alias("seq"), "line")

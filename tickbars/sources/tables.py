@@ -1,49 +1,13 @@
-"""Reading the stored tables and sizing the small ones."""
+"""Reading the stored tables and code lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows a side may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-# A table in at most this many splits may be spread over the cores at read.
-SPREAD_MAX_SPLITS = 64
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
-
-    With ``spread``, a table stored in fewer splits than the session has cores,
-    and in at most ``SPREAD_MAX_SPLITS`` splits (for example one file with one
-    row group), is dealt round-robin over the cores once so that parsing it
-    is not one task's work. Round-robin names no column, so column pruning
-    still reaches the scan, and Spark sorts before dealing so that a retry
-    gives the same partitions. A large table is read as it lies.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        if splits < cores and splits <= SPREAD_MAX_SPLITS:
-            df = df.repartition(cores)
-    return df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is meant for stored
-    small tables such as code lists. A larger side is returned unmarked and is
-    shuffled instead of copied to every task. Small sides that are computed
-    inside a job are left to adaptive execution, which switches a join to a
-    broadcast from the measured size of the finished shuffle stage.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def code_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,10 +18,10 @@ def code_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def mark_known(df: DataFrame, value: F.Column, codes: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``value`` equals one of ``codes`` exactly.
 
-    Case and blanks matter. The code list is joined by broadcast when small.
+    Case and blanks matter.
     A null value is never known.
     """
     tag = f"__code_{flag}"
-    known = broadcast_if_small(codes.select(F.col("code").alias(tag)))
+    known = codes.select(F.col("code").alias(tag))
     joined = df.join(known, value == F.col(tag), "left")
     return joined.withColumn(flag, F.col(tag).isNotNull()).drop(tag)
