@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.ids import UUID_TEXT, normalize_uid
 from tickbars.functions.json_bodies import is_one_object, number_field, parse_body
+from tickbars.plans import io_jobs
 from tickbars.session import scratch_path
 from tickbars.sources import topics
 from tickbars.sources.files import path_part
@@ -38,3 +39,12 @@ def test_topics_grow_and_keep_their_names(spark):
 
 def test_plus_signs_stay_in_file_names(spark):
     assert spark.range(1).select(path_part(F.lit("file:///x/A+B%20c.csv"))).first()[0] == "/x/A+B c.csv"
+
+
+def test_tables_without_valid_ticks_read_back_empty(spark):
+    folder = scratch_path(spark, "tables")
+    spark.sql("select 'a.csv' as source, 1L as line_no, 'no tick' as line, timestamp'2024-03-04' as landed_at") \
+        .write.parquet(f"{folder}/tick_lines.parquet")
+    spark.sql("select 'VXAM' as code").write.parquet(f"{folder}/stock_codes.parquet")
+    assert io_jobs.store_ticks(spark, folder).count() == io_jobs.store_bars(spark, folder).count() == 0
+    assert io_jobs.backfill(spark, folder).count() == 0

@@ -44,16 +44,17 @@ def store_ticks(spark: SparkSession, folder: str, out: str | None = None, batch:
     """Store every valid file tick in a tick table partitioned by trade date and read it back."""
     path = _root(spark, out, "tick_table")
     judged = judged_lines(spark, folder)
-    sinks.write_batch(tick_table_rows(tick_ops.valid_ticks(judged)), path, ["trade_date"], batch)
-    return sinks.read_batches(spark, path)
+    rows = tick_table_rows(tick_ops.valid_ticks(judged))
+    sinks.write_batch(rows, path, ["trade_date"], batch)
+    return sinks.read_batches(spark, path, rows.schema)
 
 
 def store_bars(spark: SparkSession, folder: str, out: str | None = None, batch: str = "load") -> DataFrame:
     """Append every one-minute bar to a bar table partitioned by trade date and read it back."""
     path = _root(spark, out, "bar_table")
-    bars = bar_ops.ohlcv(tick_ops.valid_ticks(judged_lines(spark, folder)), 60)
-    sinks.write_batch(bar_table_rows(bars), path, ["trade_date"], batch)
-    return sinks.read_batches(spark, path)
+    rows = bar_table_rows(bar_ops.ohlcv(tick_ops.valid_ticks(judged_lines(spark, folder)), 60))
+    sinks.write_batch(rows, path, ["trade_date"], batch)
+    return sinks.read_batches(spark, path, rows.schema)
 
 
 def backfill(spark: SparkSession, folder: str, out: str | None = None, batch: str = "backfill") -> DataFrame:
@@ -65,12 +66,13 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None, batch: st
     """
     root = _root(spark, out, "backfill")
     judged = judged_lines(spark, folder)
-    sinks.write_batch(tick_table_rows(tick_ops.valid_ticks(judged)), f"{root}/ticks", ["trade_date"], batch)
+    rows = tick_table_rows(tick_ops.valid_ticks(judged))
+    sinks.write_batch(rows, f"{root}/ticks", ["trade_date"], batch)
     sinks.write_batch(tick_ops.rejected_lines(judged), f"{root}/quarantine", [], batch)
-    stored = sinks.read_batches(spark, f"{root}/ticks")
+    stored = sinks.read_batches(spark, f"{root}/ticks", rows.schema)
     bars = bar_table_rows(bar_ops.ohlcv(stored, 60))
     bars.write.mode("overwrite").partitionBy("trade_date").parquet(f"{root}/bars")
-    return spark.read.parquet(f"{root}/bars").select(
+    return spark.read.schema(bars.schema).parquet(f"{root}/bars").select(
         "ticker", "currency", "window_start", "window_end", "first_ts", "open", "high", "low", "close", "volume")
 
 
@@ -199,8 +201,9 @@ def tapped_load(spark: SparkSession, folder: str, out: str | None = None, batch:
     """
     root = _root(spark, out, "tapped_load")
     ticks = tap(tick_ops.valid_ticks(judged_lines(spark, folder)), tick_lines_of, f"{root}/tap")
-    sinks.write_batch(tick_table_rows(ticks), f"{root}/ticks", ["trade_date"], batch)
-    stored = sinks.read_batches(spark, f"{root}/ticks")
+    rows = tick_table_rows(ticks)
+    sinks.write_batch(rows, f"{root}/ticks", ["trade_date"], batch)
+    stored = sinks.read_batches(spark, f"{root}/ticks", rows.schema)
     bars = tap(bar_ops.ohlcv(stored, 60), bar_lines_of, f"{root}/tap")
     sinks.write_batch(bar_table_rows(bars), f"{root}/bars", ["trade_date"], batch)
     return spark.read.parquet(f"{root}/tap")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
 
@@ -23,9 +24,9 @@ def write_batch(df: DataFrame, path: str, partition_cols: Sequence[str], batch:
      .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a batch-partitioned table, without the ``batch`` column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a batch-partitioned table with the columns of ``schema``; none if no batch had rows."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
