@@ -26,7 +26,7 @@ def write_batch(df: DataFrame, path: str, partition_cols: Sequence[str], batch:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of a batch-partitioned table with the columns of ``schema``; none if no batch had rows."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
