@@ -25,17 +25,17 @@ def tick_ref(source: Column, seq: Column) -> Column:
     return F.concat(source, F.lit("#"), seq.cast("string"))
 
 
-def bar_ref(ticker: Column, window_start: Column) -> Column:
-    """The reference text of a bar: ticker, '@' and the window start time."""
-    return F.concat(ticker, F.lit("@"), F.date_format(window_start, "yyyy-MM-dd HH:mm:ss"))
+def bar_ref(ticker: Column, currency: Column, window_start: Column) -> Column:
+    """The reference text of a bar: ticker, currency and window start time, joined by '@'."""
+    return F.concat_ws("@", ticker, currency, F.date_format(window_start, "yyyy-MM-dd HH:mm:ss"))
 
 
 def tick_id(source: Column, seq: Column) -> Column:
     return uuid_from_text(F.concat(F.lit("tick|"), tick_ref(source, seq)))
 
 
-def bar_id(ticker: Column, window_start: Column) -> Column:
-    return uuid_from_text(F.concat(F.lit("bar|"), bar_ref(ticker, window_start)))
+def bar_id(ticker: Column, currency: Column, window_start: Column) -> Column:
+    return uuid_from_text(F.concat(F.lit("bar|"), bar_ref(ticker, currency, window_start)))
 
 
 def normalize_uid(raw: Column) -> Column:

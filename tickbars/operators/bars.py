@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,12 +151,39 @@ def daily_from_minutes(bars: DataFrame) -> DataFrame:
             ))
 
 
+def day_report(ticks: DataFrame) -> DataFrame:
+    """One row per (ticker, currency, UTC trade date): close, change, trades, volume, turnover and rank.
+
+    ``prev_close`` is the close of the instrument's latest earlier trading day.
+    ``turnover`` is the exact sum of price times volume; days are ranked by it,
+    equal turnovers in ticker order. The ticks are aggregated once, per source
+    and then per day, as for bars; windows see one row per instrument and day.
+    """
+    keys = ["ticker", "currency", "trade_date"]
+    turnover = F.col("price") * F.col("volume")
+    parts = (ticks.select("ticker", "currency", F.to_date("ts").alias("trade_date"), "source", "price", "volume",
+                          order_key().alias("_k"))
+             .groupBy(*keys, "source").agg(
+                 F.max("_k").alias("_ck"), F.max_by("price", "_k").alias("close"), F.count(F.lit(1)).alias("trades"),
+                 F.sum(F.col("volume").cast("long")).alias("volume"), F.sum(turnover).alias("turnover")))
+    days = parts.groupBy(*keys).agg(
+        F.max_by("close", F.struct("_ck", "source")).alias("close"), F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"), F.sum("turnover").cast("decimal(38,3)").alias("turnover"))
+    prev = F.lag("close").over(Window.partitionBy("ticker", "currency").orderBy("trade_date"))
+    rank = F.row_number().over(Window.partitionBy("trade_date").orderBy(F.desc("turnover"), "ticker", "currency"))
+    change = (F.col("close") - F.col("prev_close")).cast("double") * 100 / F.col("prev_close").cast("double")
+    return days.withColumn("prev_close", prev).select(
+        *keys, "close", "prev_close", F.when(F.col("prev_close") != 0, change).alias("change_pct"), "trades", "volume",
+        "turnover", F.when(F.col("volume") != 0, F.col("turnover").cast("double") / F.col("volume")).alias("avg_price"),
+        rank.alias("turnover_rank"))
+
+
 def export_rows(bars: DataFrame) -> DataFrame:
     """Bars as stored bar records: id, first tick time, prices as text."""
     from tickbars.functions.ids import bar_id
     from tickbars.functions.render import price_text
     return bars.select(
-        bar_id(F.col("ticker"), F.col("window_start")).alias("id"), "ticker", "currency",
+        bar_id(F.col("ticker"), F.col("currency"), F.col("window_start")).alias("id"), "ticker", "currency",
         F.col("first_ts").alias("start_time"), "window_start",
         *[price_text(F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
         "volume",

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.operators import account_load
 from tickbars.operators import accounts as acc
+from tickbars.session import scratch_path
+from tickbars.sources.sinks import write_snapshot
 from tickbars.sources.tables import code_list, read_table
 
 
@@ -47,6 +50,21 @@ def constraint_breaks(spark: SparkSession, folder: str) -> DataFrame:
                            _t(spark, folder, "user_funds"))
 
 
+def load_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the account tables into new ones that keep every rule; return what became of each row.
+
+    ``out`` gets a folder per table, with users of one uid merged, and beside them
+    ``quarantine`` with the rejected rows of each table and the rules they break.
+    """
+    root = out.rstrip("/") if out else scratch_path(spark, "account_tables")
+    judged = account_load.judge_rows(_t(spark, folder, "account_users"), _t(spark, folder, "user_stocks"),
+                                     _t(spark, folder, "user_funds"), *_codes(spark, folder))
+    for table, rows in judged.items():
+        write_snapshot(account_load.loaded_rows(rows), f"{root}/{table}.parquet")
+        write_snapshot(account_load.rejected_rows(rows), f"{root}/quarantine/{table}.parquet")
+    return account_load.load_report(judged)
+
+
 def uid_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct caller-supplied uid: whether it is UUID text and its canonical form."""
     return acc.uid_forms(_t(spark, folder, "account_requests"))
@@ -323,8 +341,6 @@ def load_signups(spark: SparkSession, folder: str, out: str | None = None) -> Da
     Returns the accepted sign-ups with their new ids. The stored users table is
     left unchanged; the new snapshot is written beside the quarantine.
     """
-    from tickbars.session import scratch_path
-    from tickbars.sources.sinks import write_snapshot
     root = out.rstrip("/") if out else scratch_path(spark, "signups")
     users = _t(spark, folder, "account_users")
     judged = judged_signups(spark, folder)
@@ -339,8 +355,6 @@ def load_signups(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def users_with_signups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The new users table after the accepted sign-ups are inserted, read back from its snapshot."""
-    from tickbars.session import scratch_path
-    from tickbars.sources.sinks import write_snapshot
     root = out.rstrip("/") if out else scratch_path(spark, "user_insert")
     users = _t(spark, folder, "account_users")
     accepted = acc.accepted_signups(judged_signups(spark, folder), users)
@@ -350,8 +364,6 @@ def users_with_signups(spark: SparkSession, folder: str, out: str | None = None)
 
 def users_after_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The new users table with each user's latest valid name update applied, read back from its snapshot."""
-    from tickbars.session import scratch_path
-    from tickbars.sources.sinks import write_snapshot
     root = out.rstrip("/") if out else scratch_path(spark, "user_update")
     stocks, currencies = _codes(spark, folder)
     updated = acc.apply_updates(_t(spark, folder, "account_requests"), _t(spark, folder, "account_users"),

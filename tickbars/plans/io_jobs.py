@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tickbars.functions import ids, render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import messages as msg_ops
+from tickbars.operators import repair
 from tickbars.operators import ticks as tick_ops
 from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, MINUTE_BARS_BODY, judged_lines, uuid_sql
-from tickbars.session import scratch_path
+from tickbars.session import materialize, scratch_path
 from tickbars.sources import sinks, topics
 from tickbars.sources.tables import code_list, read_table
 
@@ -35,8 +36,8 @@ def tick_table_rows(ticks: DataFrame) -> DataFrame:
 
 def bar_table_rows(bars: DataFrame) -> DataFrame:
     """Bars as stored bar-table rows: id, bar columns, trade_date."""
-    return bars.select(ids.bar_id(F.col("ticker"), F.col("window_start")).alias("id"), "ticker", "currency",
-                       "window_start", "window_end", "first_ts", "open", "high", "low", "close", "volume",
+    return bars.select(ids.bar_id(F.col("ticker"), F.col("currency"), F.col("window_start")).alias("id"), "ticker",
+                       "currency", "window_start", "window_end", "first_ts", "open", "high", "low", "close", "volume",
                        F.to_date("window_start").alias("trade_date"))
 
 
@@ -71,8 +72,9 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None, batch: st
     sinks.write_batch(tick_ops.rejected_lines(judged), f"{root}/quarantine", [], batch)
     stored = sinks.read_batches(spark, f"{root}/ticks", rows.schema)
     bars = bar_table_rows(bar_ops.ohlcv(stored, 60))
-    bars.write.mode("overwrite").partitionBy("trade_date").parquet(f"{root}/bars")
-    return spark.read.schema(bars.schema).parquet(f"{root}/bars").select(
+    # Every rebuild is one more run of the same batch: until it is recorded, readers see the last one.
+    sinks.write_batch(bars, f"{root}/bars", ["trade_date"], "rebuild")
+    return sinks.read_batches(spark, f"{root}/bars", bars.schema).select(
         "ticker", "currency", "window_start", "window_end", "first_ts", "open", "high", "low", "close", "volume")
 
 
@@ -116,6 +118,38 @@ def republish(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     return topics.read_topics(spark, path).orderBy("topic", "partition", "offset").select("topic", "key", "value")
 
 
+def repair_topics(spark: SparkSession, folder: str, log_path: str) -> DataFrame:
+    """Append the trades of the tick files that the topic log at ``log_path`` lacks; return the new messages.
+
+    Earlier messages stay as they are, and a second run finds nothing to append.
+    """
+    codes = code_list(spark, folder, "stock_codes"), code_list(spark, folder, "currency_codes")
+    log = topics.read_topics(spark, log_path)
+    known = msg_ops.message_ticks(msg_ops.decode_messages(log, *codes))
+    lines = tick_ops.valid_ticks(judged_lines(spark, folder))
+    missing = materialize(repair.missing_trades(lines, known), "missing_trades")
+    added = materialize(repair.appended_messages(missing, log), "appended_messages")
+    topics.publish(added.withColumn("timestamp", F.current_timestamp()), log_path,
+                   order_cols=("partition", "offset", "timestamp"))
+    return added
+
+
+def correct_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rebuild the message feed's bar table with the ticks that came too late; return the corrected bars.
+
+    ``out`` gets the bar table, each bar once; bars without late ticks are as a live run left them.
+    """
+    log = read_table(spark, folder, "tick_messages")
+    judged = msg_ops.judge_values(log.select("topic", "partition", "offset", "value", "timestamp"),
+                                  code_list(spark, folder, "stock_codes"), code_list(spark, folder, "currency_codes"))
+    ticks = judged.where("reason is null").select(
+        *msg_ops.TICK_FIELDS, msg_ops.message_source().alias("source"), F.col("offset").alias("seq"),
+        F.col("timestamp").alias("arrived"))
+    bars, corrections = repair.corrected_bars(repair.flag_late_ticks(materialize(ticks, "arrived_ticks")))
+    sinks.write_batch(bar_table_rows(bars), _root(spark, out, "corrected_bars"), ["trade_date"], "correction")
+    return corrections
+
+
 # Declared columns of the tables the loaders write, as Spark SQL DDL.
 TABLE_DDL = {
     "table_ticker": ("id STRING, ticker STRING, ts TIMESTAMP, price DECIMAL(19,3), volume INT, "
@@ -218,7 +252,7 @@ SELECT """ + uuid_sql("'tick|' || source || '#' || CAST(seq AS VARCHAR)") + """
 FROM ticks"""
 
 STORED_BARS_SQL = "WITH " + JUDGED_LINES_SQL + ", bars AS (" + MINUTE_BARS_BODY.format(width=60) + """)
-SELECT """ + uuid_sql("'bar|' || ticker || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
+SELECT """ + uuid_sql("'bar|' || ticker || '@' || currency || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
        *, CAST(window_start AS DATE) AS trade_date
 FROM bars"""
 

@@ -71,8 +71,8 @@ def row_ids(spark: SparkSession, folder: str) -> DataFrame:
                              ids.tick_id(F.col("source"), F.col("seq")).alias("id"))
     bars = bar_ops.ohlcv(ticks, 60)
     bar_rows = bars.select(F.lit("bar").alias("kind"),
-                           ids.bar_ref(F.col("ticker"), F.col("window_start")).alias("ref"),
-                           ids.bar_id(F.col("ticker"), F.col("window_start")).alias("id"))
+                           ids.bar_ref(F.col("ticker"), F.col("currency"), F.col("window_start")).alias("ref"),
+                           ids.bar_id(F.col("ticker"), F.col("currency"), F.col("window_start")).alias("id"))
     return tick_rows.unionByName(bar_rows)
 
 
@@ -85,7 +85,8 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("currency")).alias("text"))
     bars = bar_ops.ohlcv(ticks, 60)
     bar_rows = bars.select(
-        F.lit("bar").alias("kind"), ids.bar_ref(F.col("ticker"), F.col("window_start")).alias("ref"),
+        F.lit("bar").alias("kind"),
+        F.concat_ws("@", "ticker", render.time_text(F.col("window_start"))).alias("ref"),
         render.bar_line(F.col("ticker"), F.col("first_ts"), F.col("open"), F.col("high"),
                         F.col("low"), F.col("close"), F.col("volume")).alias("text"))
     return tick_rows.unionByName(bar_rows)
@@ -227,6 +228,6 @@ ROW_IDS_SQL = ("WITH " + JUDGED_LINES_SQL + ", " + DECODED_MESSAGES_CTE + """
 refs AS (
   SELECT DISTINCT 'tick' AS kind, source || '#' || CAST(seq AS VARCHAR) AS ref FROM merged
   UNION ALL
-  SELECT DISTINCT 'bar', ticker || '@' || strftime(date_trunc('minute', ts), '%Y-%m-%d %H:%M:%S') FROM merged
+  SELECT DISTINCT 'bar', ticker || '@' || currency || '@' || strftime(date_trunc('minute', ts), '%Y-%m-%d %H:%M:%S') FROM merged
 )
 SELECT kind, ref, """ + uuid_sql("kind || '|' || ref") + " AS id FROM refs")

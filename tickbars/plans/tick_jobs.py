@@ -15,7 +15,7 @@ from tickbars.functions import fields as fx
 from tickbars.functions import render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import ticks as tick_ops
-from tickbars.session import scratch_path
+from tickbars.session import materialize, scratch_path
 from tickbars.sources.sinks import write_snapshot
 from tickbars.sources.tables import code_list, read_table
 
@@ -138,11 +138,18 @@ def time_order_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, valid and rejected counts by reason, time range, landing time, late lines."""
-    judged = judged_lines(spark, folder, keep=("landed_at",))
-    violations = tick_ops.order_violations(tick_ops.valid_ticks(judged))
+    # Three branches read the judged lines; only these narrow columns are written, and lines are parsed once.
+    judged = materialize(judged_lines(spark, folder, keep=("landed_at",)).select(
+        "source", "seq", "ticker", "ts", "reason", "landed_at"), "judged_lines")
+    violations = tick_ops.order_violations(judged.where(F.col("reason").isNull()))
     return tick_ops.file_audit(judged, violations)
 
 
+def market_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each instrument's trading days: close and its change, trades, turnover, average price and rank."""
+    return bar_ops.day_report(file_ticks(spark, folder))
+
+
 # --- reference SQL ----------------------------------------------------------------
 
 
@@ -215,6 +222,20 @@ SELECT ticker, currency, CAST(ts AS DATE) AS trade_date, min(ts) AS first_ts,
        count(DISTINCT date_trunc('minute', ts)) AS minutes
 FROM ticks GROUP BY ALL"""
 
+MARKET_DAYS_SQL = "WITH " + JUDGED_LINES_SQL + r""", days AS (
+  SELECT ticker, currency, CAST(ts AS DATE) AS trade_date, arg_max(price, (ts, seq, source)) AS "close",
+         count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume,
+         CAST(sum(CAST(price AS DECIMAL(28,3)) * volume) AS DECIMAL(38,3)) AS turnover
+  FROM ticks GROUP BY ALL
+), chained AS (
+  SELECT *, lag("close") OVER (PARTITION BY ticker, currency ORDER BY trade_date) AS prev_close FROM days
+)
+SELECT ticker, currency, trade_date, "close", prev_close,
+       CASE WHEN prev_close <> 0 THEN 100 * CAST("close" - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) END AS change_pct,
+       trades, volume, turnover, CASE WHEN volume <> 0 THEN CAST(turnover AS DOUBLE) / volume END AS avg_price,
+       row_number() OVER (PARTITION BY trade_date ORDER BY turnover DESC, ticker, currency) AS turnover_rank
+FROM chained"""
+
 TICK_LINE_FIELDS_SQL = r"""
 SELECT source, line_no, f AS fields, CAST(len(f) AS INTEGER) AS n_fields
 FROM (SELECT source, line_no, list_transform(string_split(line, ','),
@@ -261,7 +282,7 @@ INSTRUMENT_TICKS_SQL = "WITH " + JUDGED_LINES_SQL + "\nSELECT * FROM ticks WHERE
 
 BAR_RECORDS_SQL = "WITH " + JUDGED_LINES_SQL + ", bars AS (" + MINUTE_BARS_BODY.format(width=60) + r"""
 )
-SELECT """ + uuid_sql("'bar|' || ticker || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
+SELECT """ + uuid_sql("'bar|' || ticker || '@' || currency || '@' || strftime(window_start, '%Y-%m-%d %H:%M:%S')") + """ AS id,
        ticker, currency, first_ts AS start_time, window_start,
        CAST("open" AS VARCHAR) AS "open", CAST(high AS VARCHAR) AS high,
        CAST(low AS VARCHAR) AS low, CAST("close" AS VARCHAR) AS "close", volume

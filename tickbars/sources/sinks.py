@@ -1,32 +1,47 @@
 """Writing tables so that a rerun of the same batch replaces, never duplicates.
 
-A table is a Parquet folder partitioned by its date column and by ``batch``, a
-label of the load that wrote the rows. Writes use dynamic partition overwrite,
-so writing batch ``b`` again replaces exactly the partitions batch ``b`` wrote
-before, while other batches' rows stay. Readers drop the ``batch`` column.
+A table is a folder with ``rows``, Parquet files partitioned by batch, run and
+the table's own columns, and ``runs``, which names every finished run. A batch
+is the label of a load. Each run of it writes new files and is recorded when
+all of them are there; readers take the last recorded run of each batch. So a
+failed run is never seen, a rerun replaces all rows of its batch, also those of
+dates that it no longer has, and no file is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-BATCH_COLUMN = "batch"
+RUNS = "load_batch string, load_run string"
 
 
 def write_batch(df: DataFrame, path: str, partition_cols: Sequence[str], batch: str) -> None:
-    """Write ``df`` as batch ``batch`` of the table at ``path``, replacing that batch's earlier rows."""
-    from pyspark.sql import functions as F
-    (df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
+    """Write ``df`` as batch ``batch`` of the table at ``path``, replacing that batch's earlier rows.
+
+    Rows are gathered by ``partition_cols`` first, so a date has few files; a
+    large date is split over several tasks.
+    """
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    gathered = df.hint("rebalance", *partition_cols) if partition_cols else df
+    (gathered.withColumns({"load_batch": F.lit(str(batch)), "load_run": F.lit(run)})
+     .write.mode("append").partitionBy("load_batch", "load_run", *partition_cols).parquet(f"{path}/rows"))
+    (df.sparkSession.createDataFrame([(str(batch), run)], RUNS).coalesce(1)
+     .write.mode("append").parquet(f"{path}/runs"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of a batch-partitioned table with the columns of ``schema``; none if no batch had rows."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    last = (spark.read.schema(RUNS).parquet(f"{path}/runs")
+            .groupBy("load_batch").agg(F.max("load_run").alias("load_run")))
+    stored = StructType(list(schema.fields)).add("load_batch", StringType()).add("load_run", StringType())
+    return (spark.read.schema(stored).parquet(f"{path}/rows")
+            .join(last, ["load_batch", "load_run"], "left_semi").select(*schema.names))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
