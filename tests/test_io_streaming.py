@@ -120,11 +120,13 @@ def test_rate_limited_intake_and_restart(spark, workdir):
     for i in range(6):
         rows = [(i * 10 + k, _message("2024-03-04 10:00:00", 1)) for k in range(10)]
         _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
-    stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", files_per_batch=2)
+    stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=20,
+                              files_per_trigger=2)
     for i in range(6, 8):
         rows = [(i * 10 + k, _message("2024-03-04 10:00:00", 1)) for k in range(10)]
         _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
-    stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", files_per_batch=2)
+    stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=20,
+                              files_per_trigger=2)
     taken = spark.read.parquet(f"{workdir}/taken").collect()
     assert sorted(r.offset for r in taken) == list(range(80))
     per_batch = {}
@@ -135,6 +137,19 @@ def test_rate_limited_intake_and_restart(spark, workdir):
     assert all(a.batch_id <= b.batch_id for a, b in zip(ordered, ordered[1:]))
 
 
+def test_large_files_are_taken_in_several_batches(spark, workdir):
+    # Made-up messages: one file far above the cap, then, after a stop, one just above it.
+    for file, offsets in enumerate([range(5000), range(5000, 6001)]):
+        _write_log_file(f"{workdir}/log/topic=FXUS/f{file}.parquet", "FXUS", [(k, "x") for k in offsets],
+                        1_700_000_000 + file)
+        stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=1000)
+    taken = sorted((r.offset, r.batch_id) for r in spark.read.parquet(f"{workdir}/taken").collect())
+    assert [offset for offset, _ in taken] == list(range(6001))
+    batches = [batch for _, batch in taken]
+    assert batches == sorted(batches)
+    assert sorted(batches.count(b) for b in set(batches)) == [1] + [1000] * 6
+
+
 def test_watched_folder_bars(spark, workdir):
     codes = spark.createDataFrame([("FXUS",)], "code string")
     os.makedirs(f"{workdir}/in", exist_ok=True)

@@ -293,12 +293,16 @@ def flag_late(requests: DataFrame, block: int = REQUEST_BLOCK) -> DataFrame:
     """Distinct requests with ``late``: some smaller req_id was received later.
 
     A global running maximum in req_id order, computed per block of req_ids in
-    parallel and carried across blocks through the small table of block maxima.
+    parallel and carried across blocks through the small table of block maxima,
+    which is itself cut into spans, so no task sees all blocks.
     """
     reqs = distinct_requests(requests).withColumn("_block", F.floor(F.col("req_id") / F.lit(block)))
-    blocks = reqs.groupBy("_block").agg(F.max("received_at").alias("_bmax"))
-    carried = blocks.select("_block", F.max("_bmax").over(
-        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    blocks = (reqs.groupBy("_block").agg(F.max("received_at").alias("_bmax"))
+              .withColumn("_span", F.floor(F.col("_block") / F.lit(block))))
+    spans = blocks.groupBy("_span").agg(F.max("_bmax").alias("_smax")).select("_span", F.max("_smax").over(
+        Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)).alias("_past"))
+    carried = blocks.join(spans, "_span").select("_block", F.greatest(F.max("_bmax").over(
+        Window.partitionBy("_span").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), "_past").alias("_carry"))
     within = Window.partitionBy("_block").orderBy("req_id").rowsBetween(Window.unboundedPreceding, -1)
     run = reqs.withColumn("_run", F.max("received_at").over(within))
     prev = F.greatest("_run", "_carry")
