@@ -187,7 +187,8 @@ def lookups(requests: DataFrame, users: DataFrame, stocks: DataFrame, funds: Dat
         stocks.join(wanted, "user_id", "left_semi"),
         funds.join(wanted, "user_id", "left_semi"),
     ).select(F.col("id").alias("user_id"),
-             F.to_json(F.struct("user", "stocks", "funds", "revenue")).alias("account"))
+             F.to_json(F.struct("user", "stocks", "funds", "revenue"),
+                       {"ignoreNullFields": "false"}).alias("account"))
     out = resolved.join(docs, "user_id", "left")
     found = F.col("user_id").isNotNull()
     return out.select("req_id", "uid", found.alias("found"), F.when(found, F.col("account")).alias("account"),
