@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tickbars.plans import io_jobs
-from tickbars.sources import topics
+from tickbars.sources import sinks, topics
 from tickbars.sources.files import scan_tick_files
 from tickbars.streaming import jobs as stream_jobs
+from tickbars.streaming.progress import read_progress
 
 
 def test_tick_and_bar_tables_rerun_adds_nothing(spark, sf001, workdir):
@@ -44,6 +45,15 @@ def test_topic_log_round_trip(spark, sf001, workdir):
     assert only.select("topic").distinct().collect() == [("VXAM",)] or only.count() == 0
 
 
+def test_a_batch_published_again_replaces_itself(spark, workdir):
+    # Made-up messages.
+    columns = "topic string, key string, value string"
+    for batch, values in [("a", "12"), ("b", "3"), ("a", "45")]:
+        topics.publish(spark.createDataFrame([("T", "k", v) for v in values], columns), f"{workdir}/log", batch=batch)
+    topics.publish(spark.createDataFrame([("T", "k", "6")], columns), f"{workdir}/log")
+    assert sorted(r.value for r in topics.read_topics(spark, f"{workdir}/log").collect()) == ["3", "4", "5", "6"]
+
+
 def test_file_scan_keeps_carriage_returns_and_order(spark, workdir):
     os.makedirs(f"{workdir}/files/desk", exist_ok=True)
     with open(f"{workdir}/files/desk/A.csv", "w", newline="") as fh:
@@ -57,6 +67,15 @@ def test_file_scan_keeps_carriage_returns_and_order(spark, workdir):
         scan_tick_files(spark, f"{workdir}/missing").count()
 
 
+def test_file_scan_names_files_that_would_be_left_out(spark, workdir):
+    os.makedirs(f"{workdir}/files/desk")
+    for name in ("a.csv", "_SUCCESS", "desk/_g.csv"):
+        with open(f"{workdir}/files/{name}", "w") as fh:
+            fh.write("x\n")
+    with pytest.raises(ValueError, match="desk/_g.csv"):
+        scan_tick_files(spark, f"{workdir}/files")
+
+
 def _message(ts, price, volume=1):
     # Made-up tick message for the test log.
     return json.dumps({"tickerType": "FXUS", "time": ts, "last": {"value": price, "currency": "RUB"},
@@ -94,14 +113,16 @@ def codes(spark):
 def test_late_tick_is_dropped_and_counted(spark, workdir, codes):
     for i, rows in enumerate(LATE_CASE):
         _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
-    q = stream_jobs.message_bars(spark, f"{workdir}/log", *codes, f"{workdir}/bars", f"{workdir}/ck",
-                                 max_files_per_trigger=1)
+    stream_jobs.message_bars(spark, f"{workdir}/log", *codes, f"{workdir}/bars", f"{workdir}/ck",
+                             max_files_per_trigger=1, progress=f"{workdir}/progress")
     bars = {r.window_start.strftime("%H:%M"): r for r in spark.read.parquet(f"{workdir}/bars").collect()}
     assert sorted(bars) == ["10:00", "10:02", "10:03"]
     assert (bars["10:00"].open, bars["10:00"].high, bars["10:00"].close) == (Decimal("1.000"), Decimal("3.000"),
                                                                              Decimal("3.000"))
-    dropped = sum(r[2] for r in stream_jobs.watermark_report([q]))
-    assert dropped == 1
+    progress = read_progress(spark, f"{workdir}/progress").collect()
+    assert sum(r.dropped_rows for r in progress) == 1
+    assert sum(r.input_rows for r in progress) == 7
+    assert len({r.batch_id for r in progress}) == len(progress) >= 4
 
 
 def test_restart_reads_only_new_files(spark, workdir, codes):
@@ -127,7 +148,7 @@ def test_rate_limited_intake_and_restart(spark, workdir):
         _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
     stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=20,
                               files_per_trigger=2)
-    taken = spark.read.parquet(f"{workdir}/taken").collect()
+    taken = sinks.read_batches(spark, f"{workdir}/taken", stream_jobs.TAKEN).collect()
     assert sorted(r.offset for r in taken) == list(range(80))
     per_batch = {}
     for r in taken:
@@ -143,7 +164,8 @@ def test_large_files_are_taken_in_several_batches(spark, workdir):
         _write_log_file(f"{workdir}/log/topic=FXUS/f{file}.parquet", "FXUS", [(k, "x") for k in offsets],
                         1_700_000_000 + file)
         stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=1000)
-    taken = sorted((r.offset, r.batch_id) for r in spark.read.parquet(f"{workdir}/taken").collect())
+    taken = sorted((r.offset, r.batch_id) for r in sinks.read_batches(
+        spark, f"{workdir}/taken", stream_jobs.TAKEN).collect())
     assert [offset for offset, _ in taken] == list(range(6001))
     batches = [batch for _, batch in taken]
     assert batches == sorted(batches)
@@ -166,6 +188,21 @@ def test_watched_folder_bars(spark, workdir):
     assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
 
 
+def test_watched_files_are_numbered_over_blocks(spark, workdir):
+    codes = spark.createDataFrame([("FXUS",)], "code string")
+    os.makedirs(f"{workdir}/in")
+    with open(f"{workdir}/in/a.csv", "w") as fh:
+        fh.write("".join(f"bad line {k}\n" for k in range(1, 301)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        stream_jobs.watched_file_bars(spark, f"{workdir}/in", codes, f"{workdir}/out")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{workdir}/out/quarantine").collect())
+    assert rows == [(k, f"bad line {k}") for k in range(1, 301)]
+
+
 def _write_frames(path, rows, mtime):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     table = pa.table({
@@ -191,7 +228,8 @@ def test_frames_published_once_across_restart(spark, workdir, codes):
     published = topics.read_topics(spark, f"{workdir}/out/topics")
     assert sorted(r.frame_id for r in published.collect()) == [1, 5, 6]
     assert {r.topic for r in published.collect()} == {"FXUS"}
-    assert [r.reason for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()] == ["bad_json"]
+    rejected = sinks.read_batches(spark, f"{workdir}/out/quarantine", stream_jobs.REJECTED_FRAMES)
+    assert [(r.frame_id, r.reason) for r in rejected.collect()] == [(4, "bad_json")]
 
 
 def test_streaming_window_function(spark, workdir, codes):

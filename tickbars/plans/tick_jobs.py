@@ -133,7 +133,9 @@ def volume_quantiles_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_order_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks whose time goes backwards within their file and ticker."""
-    return tick_ops.order_violations(file_ticks(spark, folder))
+    # Block maxima and running maxima both read the ticks; lines are parsed once for the two.
+    ticks = materialize(file_ticks(spark, folder).select("source", "seq", "ticker", "ts"), "file_ticks")
+    return tick_ops.order_violations(ticks)
 
 
 def tick_file_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,27 +21,41 @@ from pyspark.sql.types import StringType, StructType
 RUNS = "load_batch string, load_run string"
 
 
+def new_run() -> str:
+    """A label for a run; later runs sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def record_run(spark: SparkSession, path: str, batch: str, run: str) -> None:
+    """Note in the table at ``path`` that all rows of a run are there."""
+    (spark.range(0, 1, 1, 1).select(F.lit(batch).alias("load_batch"), F.lit(run).alias("load_run"))
+     .write.mode("append").parquet(path))
+
+
+def last_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``load_batch, load_run``: the last finished run of each batch recorded at ``path``."""
+    return spark.read.schema(RUNS).parquet(path).groupBy("load_batch").agg(F.max("load_run").alias("load_run"))
+
+
 def write_batch(df: DataFrame, path: str, partition_cols: Sequence[str], batch: str) -> None:
     """Write ``df`` as batch ``batch`` of the table at ``path``, replacing that batch's earlier rows.
 
     Rows are gathered by ``partition_cols`` first, so a date has few files; a
     large date is split over several tasks.
     """
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run()
     gathered = df.hint("rebalance", *partition_cols) if partition_cols else df
     (gathered.withColumns({"load_batch": F.lit(str(batch)), "load_run": F.lit(run)})
      .write.mode("append").partitionBy("load_batch", "load_run", *partition_cols).parquet(f"{path}/rows"))
-    (df.sparkSession.createDataFrame([(str(batch), run)], RUNS).coalesce(1)
-     .write.mode("append").parquet(f"{path}/runs"))
+    record_run(df.sparkSession, f"{path}/runs", str(batch), run)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All rows of a batch-partitioned table with the columns of ``schema``; none if no batch had rows."""
-    last = (spark.read.schema(RUNS).parquet(f"{path}/runs")
-            .groupBy("load_batch").agg(F.max("load_run").alias("load_run")))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     stored = StructType(list(schema.fields)).add("load_batch", StringType()).add("load_run", StringType())
     return (spark.read.schema(stored).parquet(f"{path}/rows")
-            .join(last, ["load_batch", "load_run"], "left_semi").select(*schema.names))
+            .join(last_runs(spark, f"{path}/runs"), ["load_batch", "load_run"], "left_semi").select(*schema.names))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
