@@ -148,7 +148,7 @@ def test_rate_limited_intake_and_restart(spark, workdir):
         _write_log_file(f"{workdir}/log/topic=FXUS/f{i}.parquet", "FXUS", rows, 1_700_000_000 + i)
     stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=20,
                               files_per_trigger=2)
-    taken = sinks.read_batches(spark, f"{workdir}/taken", stream_jobs.TAKEN).collect()
+    taken = stream_jobs.taken_messages(spark, f"{workdir}/taken").collect()
     assert sorted(r.offset for r in taken) == list(range(80))
     per_batch = {}
     for r in taken:
@@ -164,8 +164,7 @@ def test_large_files_are_taken_in_several_batches(spark, workdir):
         _write_log_file(f"{workdir}/log/topic=FXUS/f{file}.parquet", "FXUS", [(k, "x") for k in offsets],
                         1_700_000_000 + file)
         stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=1000)
-    taken = sorted((r.offset, r.batch_id) for r in sinks.read_batches(
-        spark, f"{workdir}/taken", stream_jobs.TAKEN).collect())
+    taken = sorted((r.offset, r.batch_id) for r in stream_jobs.taken_messages(spark, f"{workdir}/taken").collect())
     assert [offset for offset, _ in taken] == list(range(6001))
     batches = [batch for _, batch in taken]
     assert batches == sorted(batches)
