@@ -17,23 +17,66 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices, each a template of a license's usual short statement.
+# Notices: a license, what must stand in a notice besides most of the words, and the words. The short ones are the
+# usual statements, the long ones the licenses' own headers and grants. What must stand there tells apart licenses
+# whose texts differ in a word or two; a part is a pattern over lower-case words with single blanks between them.
+BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met redistributions of source code must retain the above copyright notice this list of "
+    "conditions and the following disclaimer redistributions in binary form must reproduce the above copyright notice "
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with "
+    "the distribution")
+LATER = "as published by the free software foundation either version {} of the license or at your option any later version"
+ONLY = "redistribute it and or modify it under the terms of the {} license version {} as published by the free software foundation"
 TEMPLATES = [
-    ("apache-2", "licensed under the apache license version 2.0"),
-    ("bsd-2", "redistributed under the terms of the 2 clause bsd license"),
-    ("bsd-3", "redistributed under the terms of the 3 clause bsd license"),
-    ("cc-by", "licensed under a creative commons attribution 4.0 international license"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4.0 international license"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4.0 international license"),
-    ("cc0", "dedicated to the public domain under the cc0 1.0 universal waiver"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("isc", "distributed under the terms of the isc license"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the terms of the mit license"),
-    ("mpl-2", "subject to the terms of the mozilla public license version 2.0"),
+    ("apache-2", ["apache license", "2"], "licensed under the apache license version 2.0"),
+    ("apache-2", ["apache license", "version 2"],
+     "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the "
+     "license you may obtain a copy of the license at"),
+    ("bsd-2", ["2 clause", "bsd"], "redistributed under the terms of the 2 clause bsd license"),
+    ("bsd-2", ["with the distribution this software is provided"], BSD_CONDITIONS),
+    ("bsd-3", ["3 clause", "bsd"], "redistributed under the terms of the 3 clause bsd license"),
+    ("bsd-3", ["neither the names? of"],
+     BSD_CONDITIONS + " neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+     "or promote products derived from this software without specific prior written permission"),
+    ("cc-by", ["attribution (?!non|share|no )[^ ]+", "4"],
+     "licensed under a creative commons attribution 4.0 international license"),
+    ("cc-by-nc", ["noncommercial", "4"],
+     "licensed under a creative commons attribution noncommercial 4.0 international license"),
+    ("cc-by-sa", ["sharealike", "4"],
+     "licensed under a creative commons attribution sharealike 4.0 international license"),
+    ("cc0", ["cc0"], "dedicated to the public domain under the cc0 1.0 universal waiver"),
+    ("cc0", ["cc0"], "to the extent possible under law the person who associated cc0 with this work has waived all "
+                     "copyright and related or neighboring rights to this work"),
+    ("gpl-2", ["gnu general", "2"], "licensed under the gnu general public license version 2"),
+    ("gpl-2", ["gnu general", "version 2"], "under the terms of the gnu general public license " + LATER.format(2)),
+    ("gpl-2", ["gnu general", "version 2"], ONLY.format("gnu general public", 2)),
+    ("gpl-3", ["gnu general", "3"], "licensed under the gnu general public license version 3"),
+    ("gpl-3", ["gnu general", "version 3"], "under the terms of the gnu general public license " + LATER.format(3)),
+    ("gpl-3", ["gnu general", "version 3"], ONLY.format("gnu general public", 3)),
+    ("isc", ["isc license"], "distributed under the terms of the isc license"),
+    ("isc", ["with or without fee is hereby granted"],
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl-3", ["gnu lesser", "3"], "licensed under the gnu lesser general public license version 3"),
+    ("lgpl-3", ["gnu lesser", "version 3"],
+     "under the terms of the gnu lesser general public license " + LATER.format(3)),
+    ("lgpl-3", ["gnu lesser", "version 3"], ONLY.format("gnu lesser general public", 3)),
+    ("mit", ["hereby granted", "copy of this software"],
+     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", ["hereby granted", "sublicense"],
+     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the rights "
+     "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
+     "whom the software is furnished to do so subject to the following conditions"),
+    ("mit", ["mit license"], "released under the terms of the mit license"),
+    ("mpl-2", ["mozilla public", "2"], "subject to the terms of the mozilla public license version 2.0"),
+    ("mpl-2", ["mozilla public", "2"],
+     "this source code form is subject to the terms of the mozilla public license v 2.0 if a copy of the mpl was not "
+     "distributed with this file you can obtain one at"),
 ]
+# A notice may take up twice the words of its template, and this many at least.
+LEAST_REACH = 48
 
 
 def text_words(text):
@@ -58,48 +101,52 @@ def _labelled(starts, label: str):
     return F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
 
 
-def _templates(spark: SparkSession, docs: DataFrame, threshold: float) -> tuple[DataFrame, list[str]]:
-    """A row per prefix word of each template, and all prefix words.
+def _templates(spark: SparkSession, docs: DataFrame, threshold: float) -> tuple[DataFrame, list[str], int]:
+    """A row per prefix word of each template, all words of the templates, and the most words a notice takes up.
 
-    A template's distinct words are put in the order of their frequency in the corpus, rarest first. A block
-    that holds the needed number of them must hold one of the prefix. The size of both results is
-    bounded by the list of templates, whatever the corpus.
+    The words are in the order of their frequency in the corpus, rarest first. A notice that holds the needed
+    number of a template's distinct words must hold one of its prefix. The size of all results is bounded by
+    the list of templates, whatever the corpus.
     """
-    sets = [(label, sorted({w for w in text.replace(".", " ").split()})) for label, text in TEMPLATES]
-    vocabulary = sorted({w for _, words in sets for w in words})
+    texts = [(label, parts, text.replace(".", " ").split()) for label, parts, text in TEMPLATES]
+    vocabulary = sorted({w for _, _, words in texts for w in words})
     counted = docs.select(F.explode(F.array_intersect(text_words("text"), F.array(*map(F.lit, vocabulary))))
                           .alias("word")).groupBy("word").count()
     documents = {row["word"]: row["count"] for row in counted.collect()}
+    vocabulary.sort(key=lambda w: (documents.get(w, 0), w))
     rows = []
-    for number, (label, words) in enumerate(sets):
-        words = sorted(words, key=lambda w: (documents.get(w, 0), w))
-        needed = math.ceil(threshold * len(words) - 1e-9)
-        rows += [(number, label, words, needed, word, len(words) - place)
-                 for place, word in enumerate(words[: len(words) - needed + 1])]
-    table = spark.createDataFrame(rows, "template int, license string, template_words array<string>, needed int, "
-                                        "prefix_word string, words_from_here int")
-    return table, sorted({row[4] for row in rows})
+    for label, parts, text in texts:
+        words = [w for w in vocabulary if w in set(text)]
+        needed = min(math.ceil(threshold * len(words) - 1e-9), len(words) - 1)
+        pattern = "^" + "".join(rf"(?=(?:.* )?(?:{part})(?: |$))" for part in parts)
+        rows += [(label, pattern, words, needed, max(2 * len(text), LEAST_REACH), word)
+                 for word in words[: len(words) - needed + 1]]
+    table = spark.createDataFrame(rows, "license string, pattern string, template_words array<string>, needed int, "
+                                        "reach int, prefix_word string")
+    return table, vocabulary, max(row[4] for row in rows)
 
 
 def scan_licenses(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
     """The license phrases and notices of every text.
 
     Returns one row per row of ``docs``: ``doc_id, n_words, phrases`` (an array of ``start, label`` by start, for
-    each place of a phrase), ``notices`` (an array of ``label, containment`` for each license with a matching
-    block).
+    each place of a phrase), ``notices`` (an array of ``label, containment`` for each license with a notice).
 
-    Method: a block is a line. It matches a template if it holds at least ``threshold`` of the template's
-    distinct words. The join is on the templates' prefix words only, in the corpus's own order of frequency, so
-    common words produce no candidates. The length filter drops blocks with too few words, the positional
-    filter those whose first common word comes too late in the template, and the sets of the rest are
-    compared. The template side is a constant of this module and the only side that is broadcast.
+    A notice is a run of words, over any line breaks, that holds at least ``threshold`` of a template's distinct
+    words, or all but one of a short template's, and the parts that tell its license from others.
+
+    Method: texts are cut into blocks that overlap by the longest run, so each run lies whole in one. The join
+    is on the templates' prefix words only, in the corpus's own order of frequency, so common words produce no
+    candidates. The positional filter drops a block that has too few template words from its first common
+    word on, and the runs of the rest are compared. The template side is a constant of this module and the
+    only side that is broadcast.
 
     Null and empty texts have no words. Rows without a doc_id get phrases but no notices, and rows that repeat
     one share their notices. No rows give no rows.
     """
     spark = docs.sparkSession
-    templates, prefix = _templates(spark, docs, threshold)
-    prefix = F.array(*map(F.lit, prefix))
+    templates, vocabulary, step = _templates(spark, docs, threshold)
+    prefix = F.array(*[F.lit(row[0]) for row in templates.select("prefix_word").distinct().collect()])
     rare = F.array(*[F.lit(phrase.split()[-1 if phrase.split()[-1].isalpha() else 0]) for phrase in PHRASES])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_words("text").alias("words"))
 
@@ -108,14 +155,25 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
     found = rows.select("doc_id", F.size("words").cast("long").alias("n_words"),
                         F.when(F.arrays_overlap("words", rare), F.sort_array(places)).otherwise(none).alias("phrases"))
 
-    blocks = rows.where(F.arrays_overlap("words", prefix)).select("doc_id", F.explode(F.split("text", "\n")).alias("line")) \
-        .select("doc_id", F.array_distinct(text_words("line")).alias("block"))
-    candidates = blocks.select("doc_id", "block", F.explode(F.array_intersect("block", prefix)).alias("prefix_word")) \
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    blocks = rows.where(F.col("doc_id").isNotNull() & F.arrays_overlap("words", prefix)) \
+        .select("doc_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, 2 * step))).alias("block")) \
+        .withColumn("known", F.array_intersect(F.array(*map(F.lit, vocabulary)), "block"))
+    candidates = blocks.select("doc_id", "block", "known", F.posexplode("known").alias("place", "prefix_word")) \
         .join(F.broadcast(templates), "prefix_word") \
-        .where((F.size("block") >= F.col("needed")) & (F.col("words_from_here") >= F.col("needed")))
-    common = F.size(F.array_intersect("template_words", "block"))
-    notices = candidates.select("doc_id", "license", "needed", common.alias("common"),
-                                F.size("template_words").alias("size")).where("common >= needed") \
+        .where((F.size("known") - F.col("place") >= F.col("needed"))
+               & (F.size(F.array_intersect("template_words", "known")) >= F.col("needed"))
+               & (F.get(F.array_intersect("template_words", "known"), F.lit(0)) == F.col("prefix_word")))
+
+    def held(at):
+        run = F.slice("block", at, F.col("reach"))
+        common = F.size(F.array_intersect("template_words", run))
+        return F.when((common >= F.col("needed")) & F.rlike(F.array_join(run, " "), F.col("pattern")), common)
+
+    own = F.filter(F.sequence(F.lit(1), F.least(F.size("block"), F.lit(step))),
+                   lambda at: F.array_contains("template_words", F.get("block", at - 1)))
+    notices = candidates.select("doc_id", "license", F.array_max(F.transform(own, held)).alias("common"),
+                                F.size("template_words").alias("size")).where("common is not null") \
         .groupBy("doc_id", "license").agg(F.max(F.col("common") / F.col("size")).alias("containment")) \
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
             F.col("license").alias("label"), "containment"))).alias("notices"))
