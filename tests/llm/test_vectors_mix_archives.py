@@ -174,6 +174,22 @@ def test_archives_of_odd_pages_and_filters(spark):
     assert spark.read.format("warc").load(empty).count() == 0
 
 
+def test_archives_of_several_writes(spark):
+    register_warc(spark)
+    path = scratch_path(spark, "archives")
+
+    def write(page, mode):
+        pages = spark.createDataFrame([(page, "u", f"page {page}")], "page_id long, url string, html string")
+        archive_pages(pages).write.format("warc").mode(mode).save(path)
+        return sorted(r.record_id for r in spark.read.format("warc").load(path).collect())
+
+    assert write(1, "append") == ["urn:page:1"]
+    assert write(2, "append") == ["urn:page:1", "urn:page:2"]
+    assert write(3, "overwrite") == ["urn:page:3"]
+    assert write(4, "overwrite") == ["urn:page:4"]
+    assert write(5, "append") == ["urn:page:4", "urn:page:5"]
+
+
 def test_plain_archives_are_read_without_their_payloads():
     block = b"x" * 3_000_000
     record = lambda kind, n: b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:n:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (

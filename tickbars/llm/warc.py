@@ -19,7 +19,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, date string,
           "payload_digest string, payload_bytes long, payload binary")
 HEADER_OF = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
              "date": "warc-date", "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
-INDEX = "_index.json"
+# Each write adds an index of its own, whose name starts so.
+INDEX = "_index"
 READ_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 
@@ -153,6 +154,19 @@ def read_records(file, wanted, payload: bool) -> Iterator[dict]:
         yield row
 
 
+def _indexes(store: fs.FileSystem, root: str) -> dict[str, dict]:
+    """The indexes in a folder by name, without those that a later one replaces."""
+    found = {}
+    for info in store.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+        if info.type == fs.FileType.File and info.base_name.startswith(INDEX) and info.base_name.endswith(".json"):
+            with store.open_input_stream(info.path) as f:
+                index = json.loads(f.read())
+            # A plain list is the only index of a folder's first write.
+            found[info.base_name] = index if isinstance(index, dict) else {"archives": index, "replaces": []}
+    replaced = {name for index in found.values() for name in index["replaces"]}
+    return {name: index for name, index in found.items() if name not in replaced}
+
+
 @dataclass
 class ArchiveFile(InputPartition):
     """One archive, read by one task."""
@@ -193,9 +207,8 @@ class WarcReader(DataSourceReader):
         info = store.get_file_info(root)
         if info.type == fs.FileType.File:
             return [ArchiveFile(root)]
-        if store.get_file_info(f"{root}/{INDEX}").type == fs.FileType.File:
-            with store.open_input_stream(f"{root}/{INDEX}") as f:
-                return [ArchiveFile(f"{root}/{name}") for name in json.loads(f.read())]
+        if indexes := _indexes(store, root):
+            return [ArchiveFile(f"{root}/{name}") for index in indexes.values() for name in index["archives"]]
         return [ArchiveFile(x.path) for x in store.get_file_info(fs.FileSelector(root))
                 if x.type == fs.FileType.File and x.path.endswith((".warc", ".warc.gz"))]
 
@@ -226,11 +239,12 @@ class WarcReader(DataSourceReader):
 class WarcWriter(DataSourceArrowWriter):
     """Writes one compressed archive per task; the index written at the end names those that count.
 
+    Archives of earlier writes stay. Overwriting deletes nothing: its index names the indexes that it replaces.
     A task that is lost or runs twice leaves an archive that the index doesn't name and no reader opens.
     """
 
-    def __init__(self, options: dict):
-        self.path = options["path"]
+    def __init__(self, options: dict, overwrite: bool = False):
+        self.path, self.overwrite = options["path"], overwrite
 
     def write(self, iterator):
         store, root = fs.FileSystem.from_uri(self.path)
@@ -249,8 +263,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages):
         store, root = fs.FileSystem.from_uri(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{INDEX}") as f:
-            f.write(json.dumps([m.name for m in messages if m and m.name]).encode())
+        index = {"archives": [m.name for m in messages if m and m.name],
+                 "replaces": sorted(_indexes(store, root)) if self.overwrite else []}
+        with store.open_output_stream(f"{root}/{INDEX}-{uuid.uuid4().hex}.json") as f:
+            f.write(json.dumps(index).encode())
 
     def abort(self, messages):
         store, root = fs.FileSystem.from_uri(self.path)
@@ -274,7 +290,7 @@ class WarcDataSource(DataSource):
         return WarcReader(dict(self.options))
 
     def writer(self, schema, overwrite):
-        return WarcWriter(dict(self.options))
+        return WarcWriter(dict(self.options), overwrite)
 
 
 def register_warc(spark: SparkSession) -> None:
