@@ -192,7 +192,8 @@ def predict_languages(docs: DataFrame, model: ByteNetwork) -> DataFrame:
 def identified_documents(docs: DataFrame, model: ByteNetwork, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages, unchanged.
 
-    A text goes if it is null or has no letter, or if no language reaches ``least_score``. Rows are judged
+    A text goes if it is null or has no letter, or if no language reaches ``least_score``. If the model knows no
+    language, as after learning from a table without labels, every text with a letter stays. Rows are judged
     where they lie, so rows that repeat an id, and rows without one, are each judged by their own text.
     """
     columns = docs.columns
@@ -200,6 +201,9 @@ def identified_documents(docs: DataFrame, model: ByteNetwork, least_score: float
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            if not model.languages:
+                yield batch.filter(pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\pL"), False))
+                continue
             judged = next(predict(iter([batch.select(["text"])])))
             sure = pc.and_(pc.not_equal(judged["lang_pred"], UNDETERMINED),
                            pc.greater_equal(judged["score"], least_score))
