@@ -11,7 +11,7 @@ from tickbars.llm.line_dedup import without_common_lines
 from tickbars.llm.mixing import mixed_documents
 from tickbars.llm.ngram_join import one_of_each_group
 from tickbars.llm.packing import pack_documents
-from tickbars.session import materialize
+from tickbars.session import in_written_order, materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,13 +33,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of rare sources, at most twice on average, and lose none."""
+    """Repeat documents of rare sources, at most twice on average, lose none, and sort by the mix."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize with the vocabulary in TOKENIZER_DIR and pack into sequences of 2048 ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenize with the vocabulary in TOKENIZER_DIR and pack into sequences of 2048 ids, in the order of the mix."""
+    return pack_documents(in_written_order(docs.select("doc_id", "text")), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from tickbars.llm.mixing import mix_sources, mixed_documents
 from tickbars.llm.top_k import exact_top_k, whole_steps
 from tickbars.llm.vector_dedup import vector_groups
 from tickbars.llm.warc import archive_pages, read_records, register_warc
-from tickbars.session import scratch_path
+from tickbars.session import in_written_order, materialize, scratch_path
 
 VECTOR = "vec_id long, embedding array<float>, label int"
 
@@ -132,6 +132,19 @@ def test_mix_of_nothing_and_of_clashing_names(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_written_and_packed_in_the_order_of_the_mix(spark):
+    docs = sources_of(spark, {"big": 4000, "small": 1000})
+    written = materialize(mixed_documents(docs), "mixed")
+    rows = in_written_order(written).select("doc_id", "source").collect()
+    for start in range(0, len(rows) - 500, 500):
+        assert sum(r.source == "small" for r in rows[start: start + 500]) / 500 == pytest.approx(1 / 3, abs=0.06)
+    places = defaultdict(list)
+    for at, r in enumerate(rows):
+        places[r.doc_id].append(at)
+    gaps = [b - a for a, b in (p for p in places.values() if len(p) == 2)]
+    assert len(gaps) > 900 and np.mean(np.array(gaps) > 100) > 0.95
+
+
 def expected_pages(rows):
     first = {}
     for i, html in sorted((i, html or "") for i, html in rows):

@@ -98,5 +98,10 @@ def mix_sources(docs: DataFrame, tokens, max_repeats: float | None = 2.0, target
 
 
 def mixed_documents(docs: DataFrame, max_repeats: float = 2.0) -> DataFrame:
-    """``docs`` with their own columns only, each row as often as the mix uses it."""
-    return mix_sources(docs, word_count(), max_repeats).select(*[F.col("doc")[c].alias(c) for c in docs.columns])
+    """``docs`` with their own columns only, each row as often as the mix uses it, sorted by its place in the mix.
+
+    Every stretch of the result has the target weights, and the uses of a document lie apart.
+    """
+    uses = mix_sources(docs, word_count(), max_repeats).select("doc", "pass", "mix_at")
+    return uses.orderBy("mix_at", F.xxhash64("doc.doc_id", "pass")).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns])

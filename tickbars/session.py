@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic and text,
@@ -74,3 +75,16 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def in_written_order(df):
+    """The rows of ``df``, a table as read from its files, in the order in which they were written.
+
+    A scan deals files to tasks by their size; here, partitions follow the files' names and the rows in them. Rows
+    that don't come from files stay as they lie.
+    """
+    try:
+        placed = df.selectExpr("*", "_metadata.file_path as _file", "_metadata.row_index as _row")
+    except AnalysisException:
+        return df
+    return placed.repartitionByRange("_file", "_row").sortWithinPartitions("_file", "_row").drop("_file", "_row")
