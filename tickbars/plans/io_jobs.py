@@ -202,20 +202,13 @@ def tap(df: DataFrame, lines, path: str) -> DataFrame:
     """Write the display lines ``lines(df)`` (columns ``kind, text``) to ``path`` and return ``df`` unchanged.
 
     The tap is a side output: ``df`` and everything derived from it are the same
-    with or without it. ``path`` may be any Parquet folder; for a console, use
-    :func:`console_sink`.
+    with or without it. ``path`` may be any Parquet folder, and
+    the executors write all lines to it. For a stream on a console, use Spark's own console sink.
     """
     lines(df).write.mode("append").parquet(path)
     return df
 
 
-def console_sink(df: DataFrame, lines) -> DataFrame:
-    """Print every display line of ``df`` to the console, a partition at a time, and return ``df`` unchanged."""
-    for row in lines(df).select("text").toLocalIterator():
-        print(row.text)
-    return df
-
-
 def tick_lines_of(ticks: DataFrame) -> DataFrame:
     return ticks.select(F.lit("tick").alias("kind"),
                         render.tick_line(F.col("ticker"), F.col("ts"), F.col("price"), F.col("volume"),
