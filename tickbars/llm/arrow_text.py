@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice hold about ``max_bytes``; a longer text is a slice alone.
 
     Memory in a task then depends on the longest text, not on how many long texts meet in a batch.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tickbars.llm.arrow_text import flat_words, text_slices
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 MARKS = ".,"
 # Words whose ids a task remembers, and pieces among which it looks for the best fit.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 POOL = 256
 
 
@@ -38,12 +39,12 @@ class WordEncoder:
 
     The vocabulary splits at blanks, so a text's ids are its words' ids in a row, and each distinct word
     is encoded once. Plain words go straight to the vocabulary's merges, all others through the whole
-    tokenizer.
+    tokenizer, which also finds its special tokens in them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.table = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS}
@@ -52,36 +53,47 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.sizes, self.ids = array("q"), array("I")
+        self.starts, self.sizes, self.ids = array("q"), array("q"), array("I")
 
     def _learn(self, words: list[str]) -> None:
-        plain = pc.match_substring_regex(pa.array(words, pa.string()), f"^[{LETTERS}]+[{MARKS}]?$").to_pylist()
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), f"^[{LETTERS}]+[{MARKS}]?$") \
+            .to_numpy(zero_copy_only=False).tolist()
         rest = [w for w, p in zip(words, plain) if not p]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        tokenize, table, marks, found = self.model.tokenize, self.table, self.marks, []
         for word, is_plain in zip(words, plain):
             if not is_plain:
-                ids = next(encoded).ids
+                found.append(next(encoded).ids)
+            elif word[-1] in marks:
+                found.append([t.id for t in tokenize(word[:-1].translate(table))] + marks[word[-1]])
             else:
-                mark = self.marks.get(word[-1], ())
-                stem = word[:-1] if mark else word
-                ids = [t.id for t in self.model.tokenize(stem.translate(self.table))] + list(mark)
-            self.known[word] = len(self.sizes)
-            self.sizes.append(len(ids))
-            self.ids.extend(ids)
+                found.append([t.id for t in tokenize(word.translate(table))])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+        self.ids.extend(chain.from_iterable(found))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         words, counts = flat_words(texts)
-        distinct = pc.ascii_lower(words.dictionary).to_pylist()
+        distinct = pc.ascii_lower(words.dictionary).to_numpy(zero_copy_only=False).tolist()
+        for token in self.special:
+            # Special tokens are found in their own letter case only.
+            if pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py():
+                distinct = [word if token in low else low for word, low in zip(words.dictionary.to_pylist(), distinct)]
         if len(self.known) > REMEMBERED:
             self._forget()
         self._learn(list(dict.fromkeys(w for w in distinct if w not in self.known)))
-        sizes, ids = np.array(self.sizes, np.int64), np.array(self.ids, np.uint32)
-        places = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()] \
-            if len(words) else np.zeros(0, np.int64)
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(len(counts), np.int64)
+        places = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        # Views, not copies: the cache is much larger than a slice.
+        starts, sizes, ids = (np.frombuffer(x, t) for x, t in (
+            (self.starts, np.int64), (self.sizes, np.int64), (self.ids, np.uint32)))
         lengths = sizes[places]
         ends = np.cumsum(lengths)
-        source = np.repeat((np.cumsum(sizes) - sizes)[places] - (ends - lengths), lengths) + np.arange(lengths.sum())
+        source = np.repeat(starts[places] - (ends - lengths), lengths) + np.arange(ends[-1])
         return ids[source], np.r_[0, ends][np.cumsum(counts)]
 
 
