@@ -32,7 +32,9 @@ def expected_top(rows, k=10, every=100):
             and all(x is not None and math.isfinite(x) for x in v)}
     want = {}
     for q in (i for i in good if i % every == 0):
-        scores = sorted((-int(np.dot(good[q], v)), i) for i, v in good.items() if i != q and len(v) == len(good[q]))
+        # Scores beyond 64 bits count as the nearest number within.
+        within = lambda v: min(2 ** 63 - 1, max(-2 ** 63, sum(a * b for a, b in zip(good[q], v))))
+        scores = sorted((-within(v), i) for i, v in good.items() if i != q and len(v) == len(good[q]))
         want |= {(q, rank): (i, -s) for rank, (s, i) in enumerate(scores[:k], 1)}
     return want
 
@@ -50,8 +52,10 @@ def test_best_matches_with_ties_tiles_and_odd_vectors(spark, monkeypatch):
     rows += [(300 + k, [1.0, 1.0, 1.0, 1.0], 0) for k in range(60)]
     rows += [(400, None, 0), (401, [None, 1.0, 1.0, 1.0], 0), (402, [math.nan] * 4, 0), (500, [math.inf, 0.0, 0.0, 0.0], 0),
              (600, [1.0, 2.0], 0), (601, [5.0, 2.0], 0), (None, [9.0] * 4, 0), (700, [6e5, -6e5, 6e5, 0.0], 0)]
-    beyond = [(800, [1e30, 0.0, 0.0, 0.0], 0), (801, [-1e12, 0.0, 0.0, 0.0], 0)]
-    vectors = spark.createDataFrame(rows + beyond, VECTOR).select("vec_id", whole_steps("embedding", 1024).alias("vector"))
+    # Long vectors, whose scores fit 64 bits, some only because their terms cancel out.
+    rows += [(701, [2.0 ** 40, 0.0, 0.0, 0.0], 0), (800, [2.0 ** 41, -(2.0 ** 41), 1.0, 0.0], 0),
+             (801, [-1e9, 3e9, 0.0, 7.0], 0), (802, [2.0 ** 44, 2.0 ** 44, 0.0, 0.0], 0), (603, [1.2e9], 0), (900, [3.0], 0)]
+    vectors = spark.createDataFrame(rows, VECTOR).select("vec_id", whole_steps("embedding", 1024).alias("vector"))
     asked = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in exact_top_k(asked, vectors).collect()}
     assert got == expected_top(rows)

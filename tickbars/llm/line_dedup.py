@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.llm.hot_keys import spread_join
 from tickbars.session import materialize, scratch_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,17 +65,14 @@ class LineRuns:
         self._write(lines.where("high is not null and doc_id is not null").groupBy("high", "low").agg(
             F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc")), 0)
 
-    def remaining(self, lines: DataFrame, min_docs: int) -> DataFrame:
-        """The rows of ``lines`` left by an anti-join with the runs.
-
-        A line goes if its key occurs in ``min_docs`` documents or more, one of which has a larger doc_id.
-        """
+    def repeated(self, lines: DataFrame, min_docs: int) -> DataFrame:
+        """The rows of ``lines`` that the runs hold in ``min_docs`` documents or more, one with a larger doc_id."""
         paths = [path for level in self.levels for path in level]
         if not paths:
-            return lines
-        common = self._merged(paths).where(F.col("n_docs") >= min_docs)
-        same = [lines["high"] == common["high"], lines["low"] == common["low"], lines["doc_id"] < common["last_doc"]]
-        return lines.join(common, reduce(lambda a, b: a & b, same), "left_anti")
+            return lines.limit(0)
+        common = materialize(self._merged(paths).where(F.col("n_docs") >= min_docs), "common-lines")
+        return spread_join(lines, common, ["high", "low"], "n_docs", ["doc_id", "line_no"]) \
+            .where("doc_id < last_doc").select(*lines.columns)
 
 
 def without_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
@@ -85,27 +81,30 @@ def without_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40
     Returns all columns of ``docs``, with ``text`` made of the lines that stay, and ``n_lines`` and
     ``n_dropped``. A shared line of at least ``min_chars`` characters stays in the document with the largest doc_id
     that holds it. The corpus arrives in ``batches``: each is added to a ``LineRuns`` index, and the
-    lines are then anti-joined with its runs.
+    lines are then looked up in its runs. Short lines take no part in that, and a very common line is spread
+    over many tasks.
 
     A null or empty text is one empty line and comes back empty. Rows without a doc_id stay whole and don't
-    count. Rows that repeat a doc_id count as one document. No rows give no rows.
+    count. Rows that repeat a doc_id count as one document. No rows give no rows. Columns named ``n_lines`` or
+    ``n_dropped`` are replaced; all others come back as they were.
     """
-    lines = materialize(line_hashes(docs, min_chars), "lines")
+    lines = materialize(line_hashes(docs, min_chars).where("high is not null and doc_id is not null"), "lines")
     runs = LineRuns(docs.sparkSession, scratch_path(docs.sparkSession, "runs"))
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    kept = runs.remaining(lines.where("doc_id is not null"), min_docs).groupBy(
-        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).agg(
-        F.sort_array(F.collect_set("line_no")).alias("kept_lines"))
+    dropped = runs.repeated(lines, min_docs).groupBy("doc_id", "text_hash").agg(
+        F.collect_set("line_no").alias("dropped"))
+
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumn("split_lines", F.split(text, "\n", -1)).withColumn("text_hash_of_row", F.xxhash64(text))
-    stays = F.coalesce("kept_lines", F.when(F.col("doc_id").isNotNull(), F.array().cast("array<int>")))
-    n_lines = F.size("split_lines")
-    n_dropped = F.coalesce(n_lines - F.size(stays), F.lit(0))
-    rebuilt = F.array_join(F.transform(stays, lambda n: F.get("split_lines", n)), "\n")
-    joined = rows.join(kept.hint("shuffle_hash"), (F.col("doc_id") == F.col("kept_id"))
-                       & (F.col("text_hash_of_row") == F.col("kept_hash")), "left")
-    others = [joined[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return joined.select(*others, F.when(F.coalesce(F.size(stays) < n_lines, F.lit(False)), rebuilt)
-                         .otherwise(text).alias("text"),
-                         n_lines.cast("long").alias("n_lines"), n_dropped.cast("long").alias("n_dropped"))
+    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), text.alias("text"),
+                        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    joined = whole.join(dropped.hint("shuffle_hash"), ["doc_id", "text_hash"], "left") \
+        .withColumn("split", F.split("text", "\n", -1))
+    stays = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), "dropped")
+    rebuilt = F.array_join(F.transform(stays, lambda n: F.get("split", n)), "\n")
+    cleaned = joined.select(
+        "row", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
+        F.size("split").cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    new = ["text", "n_lines", "n_dropped"]
+    return cleaned.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *new)

@@ -12,6 +12,7 @@ from tickbars.session import materialize
 # Rows of each side that one scoring task holds on average, and bits by which a histogram round narrows scores.
 TILE_ROWS = 8192
 ROUND_BITS = 9
+MOST = 2 ** 63 - 1
 
 
 def whole_steps(vector: str, steps: int):
@@ -30,13 +31,29 @@ def _scores(queries: pa.Table, candidates: pa.Table):
     """Slices of queries with their integer scores against all candidates and a mask of pairs that count."""
     q, c = _matrix(queries["vector"]), _matrix(candidates["vector"])
     q_ids, c_ids = queries["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * max(1, q.shape[1])
+    largest = np.abs(q.astype(float)).max(initial=0) * np.abs(c.astype(float)).max(initial=0) * max(1, q.shape[1])
     # Products of doubles are exact below 2^53 and much faster.
     kind = np.float64 if largest < 2 ** 53 else np.int64
-    c = c.astype(kind).T
+    turned = c.astype(kind).T
     for start in range(0, len(q), 256):
         part = slice(start, start + 256)
-        yield part, (q[part].astype(kind) @ c).astype(np.int64), q_ids[part, None] != c_ids[None, :]
+        scores = (q[part].astype(kind) @ turned).astype(np.int64)
+        if largest >= 2 ** 62:
+            scores = _bounded(scores, q[part], c)
+        yield part, scores, q_ids[part, None] != c_ids[None, :]
+
+
+def _bounded(scores: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """``scores``, computed modulo 2^64, with those that don't fit 64 bits replaced by the nearest number that does.
+
+    Products of doubles tell which scores fit. Where rounding leaves that open, whole numbers of any size decide.
+    """
+    a, b = q.astype(float), c.astype(float).T
+    rough, slack = a @ b, np.abs(a) @ np.abs(b) * (q.shape[1] + 2) * 2.0 ** -50
+    scores = np.where(np.abs(rough) - slack >= 2.0 ** 63, np.where(rough > 0, MOST, -MOST - 1), scores)
+    for i, j in zip(*np.nonzero(np.abs(np.abs(rough) - 2.0 ** 63) <= slack)):
+        scores[i, j] = min(MOST, max(-MOST - 1, sum(x * y for x, y in zip(q[i].tolist(), c[j].tolist()))))
+    return scores
 
 
 def _counter(shift: int, n_bins: int):
@@ -94,40 +111,48 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
     at or above it are selected and ties are broken by id. The rounds follow from the largest component.
 
     A candidate with the query's own id is not counted. Vectors are compared only with those of equal
-    length. Rows with a null id or vector take no part, nor do vectors so long that their inner products could
-    exceed 64 bits; ids are expected once per side. A query with fewer
-    than ``k`` candidates gets them all; without candidates it gets no row.
+    length. Rows with a null id or vector take no part; ids are expected once per side. Vectors so long that inner
+    products could exceed 64 bits are left out of the histograms: tiles give their best matches directly, and a score
+    beyond 64 bits counts as the nearest number within. A query with fewer than ``k`` candidates gets them all;
+    without candidates it gets no row.
     """
     largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
-    fits = F.coalesce(largest * largest * F.size("vector") < 2.0 ** 61, F.col("vector").isNotNull())
+    # No inner product of two vectors exceeds the larger of these.
+    reach = F.coalesce(largest * largest * F.size("vector"), F.lit(0.0))
 
     def usable(side: DataFrame, key: str) -> DataFrame:
-        return materialize(side.where(F.col(key).isNotNull() & F.col("vector").isNotNull() & fits).select(
-            key, "vector", F.size("vector").alias("length"), largest.cast("long").alias("largest")), key)
+        return materialize(side.where(F.col(key).isNotNull() & F.col("vector").isNotNull()).select(
+            key, "vector", F.size("vector").alias("length"), reach.alias("reach")), key)
 
     queries, candidates = usable(queries, "query_id"), usable(candidates, "vec_id")
-    n_queries, top_query = queries.agg(F.count("*"), F.max("largest")).first()
-    n_candidates, top_candidate, longest = candidates.agg(F.count("*"), F.max("largest"), F.max("length")).first()
-    queries, candidates = queries.drop("largest"), candidates.drop("largest")
+    fits, exceeds = F.col("reach") < 2.0 ** 61, F.col("reach") >= 2.0 ** 61
+    every_query, long_queries, long_candidates = queries, queries.where(exceeds), candidates.where(exceeds)
+    sizes = [F.count("*"), F.max(F.when(fits, F.col("reach"))), F.count_if(exceeds)]
+    n_queries, query_reach, n_long_queries = queries.agg(*sizes).first()
+    n_candidates, candidate_reach, n_long_candidates = candidates.agg(*sizes).first()
+    queries, candidates = queries.where(fits), candidates.where(fits)
     query_blocks, candidate_blocks = -(-n_queries // TILE_ROWS) or 1, -(-n_candidates // TILE_ROWS) or 1
-    bound = max(1, (top_query or 0) * (top_candidate or 0) * (longest or 0))
+    bound = max(1, int(max(query_reach or 0, candidate_reach or 0)))
 
     block = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tile = ["length", "query_block", "candidate_block"]
-    right = candidates.withColumn("candidate_block", block("vec_id", candidate_blocks)) \
-        .withColumn("query_block", every(query_blocks)).groupBy(*tile)
+    found = "query_id long, vec_id long, score long"
 
-    def left(bounds: DataFrame):
-        return queries.join(bounds, "query_id").withColumn("query_block", block("query_id", query_blocks)) \
-            .withColumn("candidate_block", every(candidate_blocks)).groupBy(*tile)
+    def tiles(asked: DataFrame, offered: DataFrame):
+        left = asked.withColumn("query_block", block("query_id", query_blocks)) \
+            .withColumn("candidate_block", every(candidate_blocks)).drop("reach")
+        right = offered.withColumn("candidate_block", block("vec_id", candidate_blocks)) \
+            .withColumn("query_block", every(query_blocks)).drop("reach")
+        return left.groupBy(*tile).cogroup(right.groupBy(*tile))
 
     # The k-th score lies in [low, low + 2^bits); need: how many more rows the range has to give.
     bits = (2 * bound).bit_length()
     bounds = queries.select("query_id", F.lit(-bound).alias("low"), F.lit(k).cast("long").alias("need"))
     while bits > 0:
         shift = max(0, bits - ROUND_BITS)
-        counts = left(bounds).cogroup(right).applyInArrow(_counter(shift, 1 << (bits - shift)), "query_id long, bin long, n long") \
+        counts = tiles(queries.join(bounds, "query_id"), candidates) \
+            .applyInArrow(_counter(shift, 1 << (bits - shift)), "query_id long, bin long, n long") \
             .groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
         down = Window.partitionBy("query_id").orderBy(F.desc("bin"))
         located = counts.withColumn("total", F.sum("n").over(down)).join(bounds, "query_id") \
@@ -140,7 +165,12 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
                              .select("query_id", F.coalesce("low", "old").alias("low"),
                                      F.coalesce("need", "old_need").alias("need")), "bounds")
         bits = shift
-    chosen = left(bounds).cogroup(right).applyInArrow(_chooser(k), "query_id long, vec_id long, score long")
+    chosen = tiles(queries.join(bounds, "query_id"), candidates).applyInArrow(_chooser(k), found)
+    lowest = F.lit(-MOST - 1).alias("low")
+    if n_long_candidates:
+        chosen = chosen.union(tiles(every_query.select("*", lowest), long_candidates).applyInArrow(_chooser(k), found))
+    if n_long_queries:
+        chosen = chosen.union(tiles(long_queries.select("*", lowest), candidates).applyInArrow(_chooser(k), found))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return chosen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
