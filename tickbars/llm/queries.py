@@ -13,6 +13,7 @@ from tickbars.llm.line_dedup import without_common_lines
 from tickbars.llm.mixing import mix_sources, word_count
 from tickbars.llm.ngram_join import ngram_groups
 from tickbars.llm.packing import pack_documents
+from tickbars.llm.passage_dedup import without_repeated_passages
 from tickbars.llm.secret_scan import scan_secrets, span_text
 from tickbars.llm.top_k import exact_top_k, whole_steps
 from tickbars.llm.vector_dedup import vector_groups
@@ -106,3 +107,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), F.coalesce(F.length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"))
+
+
+def passages_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses as passages of earlier documents, and a digest of what stays."""
+    return without_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
