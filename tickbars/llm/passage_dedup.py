@@ -82,6 +82,7 @@ def _sketcher(n: int, bits: int):
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Sketch(bits)
+        size = min(own.once.shape[1], SEGMENT)
         for batch in text_slices(batches):
             _, first, second = window_hashes(*flat_words(batch.column("text")), n)
             own.add(first, second)
