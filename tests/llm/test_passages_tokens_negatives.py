@@ -47,12 +47,11 @@ def test_passages_of_odd_texts(spark):
 
 
 def test_a_sketch_never_counts_too_little():
-    rng = np.random.default_rng(1)
-    first, second = rng.integers(0, 1 << 64, (2, 30_000), dtype=np.uint64)
+    keys = np.random.default_rng(1).integers(0, 1 << 64, 30_000, dtype=np.uint64)
     sketch = Sketch(20)
-    for part in np.split(np.arange(30_000), 3):
-        sketch.add(first[part], second[part])
-    assert sketch.repeated(first, second).mean() < 0.01
-    sketch.add(first[:100], second[:100])
-    sketch.add(np.repeat(first[200:201], 2), np.repeat(second[200:201], 2))
-    assert sketch.repeated(first[:100], second[:100]).all() and sketch.repeated(first[200:201], second[200:201]).all()
+    for part in np.split(keys, 3):
+        sketch.add(part)
+    assert sketch.repeated(keys).mean() < 0.01
+    sketch.add(keys[:100])
+    sketch.add(np.repeat(keys[200:201], 2))
+    assert sketch.repeated(keys[:100]).all() and sketch.repeated(keys[200:201]).all()
