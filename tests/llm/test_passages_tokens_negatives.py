@@ -1,12 +1,16 @@
 """Repeated passages, aligned tokenizers and hard negatives against plain versions of what they compute."""
 
 import re
+from bisect import bisect_left
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.test_text_operators import documents_of, prose, sha
 from tickbars.llm import queries
 from tickbars.llm.passage_dedup import Sketch, without_repeated_passages
+from tickbars.llm.token_alignment import align_tokens, byte_level, count_links, gallop, vocabulary_paths
 
 
 def expected_passages(texts, n=13):
@@ -55,3 +59,80 @@ def test_a_sketch_never_counts_too_little():
     sketch.add(keys[:100])
     sketch.add(np.repeat(keys[200:201], 2))
     assert sketch.repeated(keys[:100]).all() and sketch.repeated(keys[200:201]).all()
+
+
+@pytest.fixture(scope="module")
+def plain_tokens():
+    """A function giving the (id, end byte) lists of a text for both vocabularies, or None if either spells it wrong."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    a_path, b_path = vocabulary_paths()
+    a, b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
+    a.encode_special_tokens = True
+    table = byte_level()
+
+    def tokens(text):
+        if not text:
+            return None
+        spelled = [[(i, bytes(table[c] for c in a.id_to_token(i))) for i in a.encode(" " + text, add_special_tokens=False).ids],
+                   [(i, bytes([int(p[3:5], 16)]) if re.fullmatch("<0x..>", p) else p.replace("\u2581", " ").encode())
+                    for i, p in ((i, b.id_to_piece(i)) for i in b.encode(text))]]
+        if any(b"".join(t for _, t in side) != (" " + text).encode() for side in spelled):
+            return None
+        return [list(zip([i for i, _ in side], np.cumsum([len(t) for _, t in side]).tolist())) for side in spelled]
+
+    return tokens
+
+
+def expected_alignment(texts, tokens):
+    rows, held = [], Counter()
+    for i, text in texts:
+        sides = tokens(text)
+        if not sides:
+            rows.append((i, 0, 0, "", [], 0))
+            continue
+        a, b = sides
+        last = [{e: t for t, e in side} for side in sides]
+        both = sorted(last[0].keys() & last[1].keys())
+        parts = [[[] for _ in both] for _ in sides]
+        for side, part in zip(sides, parts):
+            for t, e in side:
+                part[bisect_left(both, e)].append(str(t))
+        groups = [",".join(x) + "|" + ",".join(y) for x, y in zip(*parts)]
+        links = [(last[0][e], last[1][e]) for e in both]
+        held.update(links)
+        rows.append((i, len(a), len(b), ";".join(groups), links, len(a) + len(b) - len(both)))
+    most = Counter()
+    for (_, b), n in held.items():
+        most[b] = max(most[b], n)
+    return [(i, n_a, n_b, len(links), len(links), sum(held[x] == most[x[1]] for x in links), sum(held[x] for x in links),
+             groups, overlaps) for i, n_a, n_b, groups, links, overlaps in rows]
+
+
+def test_aligned_tokens_of_odd_texts(spark, plain_tokens):
+    texts = [(1, None), (2, ""), (3, " "), (4, "Hello world, it's 12345 o'clock."), (5, "two  blanks\n\n and\tmore \n"),
+             (6, "<|endoftext|> </s> <s>"), (7, "na\u00efve \U0001F600 \u65e5\u672c\u8a9e \u0130 e\u0301"), (8, "a\u2581b \u2581"),
+             (9, "\x00 \x1c x\x85 y\u00a0 z\u3000 w"), (10, "x" * 700), (10, "again the same id"), (None, "no id"),
+             (11, " leading"), (12, "trailing "), (13, "\r\nline one\r\n  line two"), (14, "\ufb01 \u212b \u00bd")]
+    texts += [(20 + k, prose(k, 60)) for k in range(20)]
+    docs = documents_of(spark, texts).withColumnRenamed("source", "links").withColumnRenamed("lang", "groups")
+    aligned = align_tokens(docs, *vocabulary_paths())
+    got = [(r.doc_id, r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups, r.n_overlaps)
+           for r in count_links(aligned).collect()]
+    assert sorted(got, key=str) == sorted(expected_alignment(texts, plain_tokens), key=str)
+    assert count_links(aligned.limit(0)).count() == 0
+
+
+def test_aligned_tokens_of_the_small_table(spark, tables, documents, plain_tokens):
+    got = sorted(map(tuple, queries.aligned_tokens(spark, tables).drop("groups_sha256").collect()))
+    want = [row[:7] + row[8:] for row in expected_alignment([(d["doc_id"], d["text"]) for d in documents], plain_tokens)]
+    assert got == sorted(want) and sum(row[3] for row in got) > 0
+
+
+def test_galloping_finds_every_place_from_any_guess():
+    rng = np.random.default_rng(6)
+    ends = np.unique(rng.integers(0, 5000, 900))
+    values = rng.integers(-5, 5010, 4000)
+    low = np.zeros(4000, np.int64)
+    found = gallop(values, ends, rng.integers(0, len(ends), 4000), low, low + len(ends))
+    assert found.tolist() == np.searchsorted(ends, values).tolist()

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tickbars.llm.arrow_text import flat_words, text_slices
+from tickbars.llm.token_cache import TokenCache
 
 # Lower-case Latin letters that normalisation leaves alone, and the marks that may follow a word.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -49,30 +48,21 @@ class WordEncoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.table = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS}
         self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in MARKS}
-        self._forget()
+        self.cache = TokenCache(self._word_ids, REMEMBERED)
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.sizes, self.ids = array("q"), array("q"), array("I")
-
-    def _learn(self, words: list[str]) -> None:
+    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
         plain = pc.match_substring_regex(pa.array(words, pa.string()), f"^[{LETTERS}]+[{MARKS}]?$") \
             .to_numpy(zero_copy_only=False).tolist()
         rest = [w for w, p in zip(words, plain) if not p]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        tokenize, table, marks, found = self.model.tokenize, self.table, self.marks, []
+        tokenize, table, marks = self.model.tokenize, self.table, self.marks
         for word, is_plain in zip(words, plain):
             if not is_plain:
-                found.append(next(encoded).ids)
+                yield next(encoded).ids
             elif word[-1] in marks:
-                found.append([t.id for t in tokenize(word[:-1].translate(table))] + marks[word[-1]])
+                yield [t.id for t in tokenize(word[:-1].translate(table))] + marks[word[-1]]
             else:
-                found.append([t.id for t in tokenize(word.translate(table))])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
-        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
-        self.sizes.frombytes(sizes.tobytes())
-        self.ids.extend(chain.from_iterable(found))
+                yield [t.id for t in tokenize(word.translate(table))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
@@ -82,19 +72,8 @@ class WordEncoder:
             # Special tokens are found in their own letter case only.
             if pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py():
                 distinct = [word if token in low else low for word, low in zip(words.dictionary.to_pylist(), distinct)]
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        self._learn(list(dict.fromkeys(w for w in distinct if w not in self.known)))
-        if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(len(counts), np.int64)
-        places = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
-        # Views, not copies: the cache is much larger than a slice.
-        starts, sizes, ids = (np.frombuffer(x, t) for x, t in (
-            (self.starts, np.int64), (self.sizes, np.int64), (self.ids, np.uint32)))
-        lengths = sizes[places]
-        ends = np.cumsum(lengths)
-        source = np.repeat(starts[places] - (ends - lengths), lengths) + np.arange(ends[-1])
-        return ids[source], np.r_[0, ends][np.cumsum(counts)]
+        ids, ends = self.cache.lookup(distinct, words.indices.to_numpy())
+        return ids, np.r_[0, ends][np.cumsum(counts)]
 
 
 class Packer:

@@ -15,6 +15,7 @@ from tickbars.llm.ngram_join import ngram_groups
 from tickbars.llm.packing import pack_documents
 from tickbars.llm.passage_dedup import without_repeated_passages
 from tickbars.llm.secret_scan import scan_secrets, span_text
+from tickbars.llm.token_alignment import align_tokens, count_links, vocabulary_paths
 from tickbars.llm.top_k import exact_top_k, whole_steps
 from tickbars.llm.vector_dedup import vector_groups
 from tickbars.llm.warc import archive_pages, register_warc
@@ -113,3 +114,14 @@ def passages_kept(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses as passages of earlier documents, and a digest of what stays."""
     return without_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document.
+
+    ``vocabularies`` is the folder that holds both files, by default the one that TOKENIZER_DIR names.
+    """
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(_table(spark, folder, "documents"), *vocabulary_paths(vocabularies))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
