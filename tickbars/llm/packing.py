@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,27 +44,30 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # A task has one core; more threads cost memory and time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.table = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS}
         self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in MARKS}
-        self.cache = TokenCache(self._word_ids, REMEMBERED)
+        self.cache = TokenCache([self._word_ids], REMEMBERED)
 
-    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.match_substring_regex(pa.array(words, pa.string()), f"^[{LETTERS}]+[{MARKS}]?$") \
             .to_numpy(zero_copy_only=False).tolist()
         rest = [w for w, p in zip(words, plain) if not p]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        tokenize, table, marks = self.model.tokenize, self.table, self.marks
+        tokenize, table, marks, found = self.model.tokenize, self.table, self.marks, []
         for word, is_plain in zip(words, plain):
             if not is_plain:
-                yield next(encoded).ids
+                found.append(next(encoded).ids)
             elif word[-1] in marks:
-                yield [t.id for t in tokenize(word[:-1].translate(table))] + marks[word[-1]]
+                found.append([t.id for t in tokenize(word[:-1].translate(table))] + marks[word[-1]])
             else:
-                yield [t.id for t in tokenize(word.translate(table))]
+                found.append([t.id for t in tokenize(word.translate(table))])
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
@@ -72,7 +77,9 @@ class WordEncoder:
             # Special tokens are found in their own letter case only.
             if pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py():
                 distinct = [word if token in low else low for word, low in zip(words.dictionary.to_pylist(), distinct)]
-        ids, ends = self.cache.lookup(distinct, words.indices.to_numpy())
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(len(counts), np.int64)
+        [(ids, ends)] = self.cache.lookup(distinct, words.indices.to_numpy())
         return ids, np.r_[0, ends][np.cumsum(counts)]
 
 

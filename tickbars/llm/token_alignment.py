@@ -18,6 +18,8 @@ from tickbars.llm.token_cache import TokenCache
 from tickbars.session import materialize
 
 REMEMBERED = 200_000
+# New words that are encoded in one piece of text.
+TOGETHER = 256
 # A word that ends in a blank, or holds the mark that stands for one, isn't encoded apart from its neighbours.
 BOUND = r"^$|[\s\pZ\x{85}\x{1c}-\x{1f}]$|\x{2581}"
 
@@ -36,7 +38,7 @@ class Vocabulary:
     """Encodes texts and knows each token's bytes; ``many`` gives the ids of a list of texts, a blank before each."""
 
     def __init__(self, many, tokens: list[bytes]):
-        self.many, self.cache = many, TokenCache(many, REMEMBERED)
+        self.many = many
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.begins, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(tokens), np.uint8)
 
@@ -49,6 +51,8 @@ class Vocabulary:
             return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1), [
                 bytes([int(text(i)[3:5], 16)]) if pieces.is_byte(i) else text(i).replace("▁", " ").encode()
                 for i in range(pieces.get_piece_size())])
+        # A task has one core; more threads cost memory and time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, table = Tokenizer.from_file(path), byte_level()
         tokenizer.encode_special_tokens = True
         own = {i: token for token, i in tokenizer.get_vocab().items()}
@@ -56,8 +60,42 @@ class Vocabulary:
             lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
             [bytes(table[c] for c in own.get(i, "")) for i in range(max(own) + 1)])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row and their number for each text.
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and the ids of all of them in a row.
+
+        Many words are encoded as one text, whose ids are cut where words end. If that doesn't work out, since a word
+        isn't spelled out as it is, each word of the text is encoded alone.
+        """
+        parts = [words[k: k + TOGETHER] for k in range(0, len(words), TOGETHER)]
+        counts, ids = [], []
+        for part, found in zip(parts, self.many([" ".join(p) for p in parts])):
+            found = np.asarray(found, np.uint32)
+            ends, upto = np.cumsum(self.sizes[found]), np.cumsum([len(w.encode()) + 1 for w in part])
+            cuts = np.searchsorted(ends, upto)
+            if ends[-1] == upto[-1] and (ends[cuts] == upto).all():
+                counts.append(np.diff(np.r_[-1, cuts]))
+                ids.append(found)
+            else:
+                alone = self.many(part)
+                counts.append(np.array([len(i) for i in alone]))
+                ids += [np.asarray(i, np.uint32) for i in alone]
+        return np.concatenate(counts), np.concatenate(ids)
+
+    def spelled(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of tokens in a row."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.begins[ids] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
+class Encoder:
+    """Token ids of whole texts in several vocabularies."""
+
+    def __init__(self, vocabularies: list[Vocabulary]):
+        self.vocabularies, self.cache = vocabularies, TokenCache([v.words for v in vocabularies], REMEMBERED)
+
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary the ids of all texts in a row and their number for each text.
 
         No token reaches over a blank from one word to the next, so words are encoded once. Texts with several
         blanks in a row are encoded whole.
@@ -67,20 +105,17 @@ class Vocabulary:
         bound = pc.match_substring_regex(words.dictionary, BOUND).to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
         whole = np.bincount(np.repeat(np.arange(len(counts)), counts)[bound], minlength=len(counts)) > 0
         if whole.any():
-            found, others = iter(self.many(texts.filter(pa.array(whole)).to_pylist())), iter(())
-            if not whole.all():
-                ids, sizes = self.encode(texts.filter(pa.array(~whole)))
-                others = iter(np.split(ids, np.cumsum(sizes)[:-1]))
-            parts = [np.asarray(next(found if w else others), np.uint32) for w in whole]
-            return np.concatenate(parts), np.array([len(p) for p in parts])
-        ids, ends = self.cache.lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy())
-        return ids, np.diff(np.r_[0, ends][np.r_[0, np.cumsum(counts)]])
-
-    def spelled(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of tokens in a row."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        return self.data[np.repeat(self.begins[ids] - ends + sizes, sizes) + np.arange(sizes.sum())]
+            own = texts.filter(pa.array(whole)).to_pylist()
+            rest = [] if whole.all() else [np.split(ids, np.cumsum(n)[:-1]) for ids, n in self.encode(texts.filter(pa.array(~whole)))]
+            out = []
+            for k, v in enumerate(self.vocabularies):
+                found, others = iter(v.many(own)), iter(rest[k] if rest else ())
+                parts = [np.asarray(next(found if w else others), np.uint32) for w in whole]
+                out.append((np.concatenate(parts), np.array([len(p) for p in parts])))
+            return out
+        upto = np.r_[0, np.cumsum(counts)]
+        found = self.cache.lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy())
+        return [(ids, np.diff(np.r_[0, ends][upto])) for ids, ends in found]
 
 
 def gallop(values: np.ndarray, ends: np.ndarray, guess: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -147,11 +182,12 @@ def _aligner(a_path: str, b_path: str):
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = [Vocabulary.load(a_path), Vocabulary.load(b_path)]
+        encoder = Encoder(vocabularies)
         for batch in text_slices(batches):
             texts = batch.column("text")
             sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
             sizes += sizes > 0
-            encoded = [v.encode(texts) for v in vocabularies]
+            encoded = encoder.encode(texts)
             same = sizes > 0
             for v, (ids, n) in zip(vocabularies, encoded):
                 same &= np.bincount(np.repeat(np.arange(len(n)), n), v.sizes[ids], minlength=len(n)) == sizes

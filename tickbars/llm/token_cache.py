@@ -3,44 +3,50 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 
 
 class TokenCache:
-    """Remembers the token ids of words in flat arrays; ``encode`` gives the ids of a list of new words."""
+    """Remembers the token ids of words in flat arrays, for one or more vocabularies.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most_words: int):
-        self.encode, self.most_words = encode, most_words
+    Each of ``encoders`` gives the number of ids of each new word in a list, and the ids of all of them in a row. The
+    words are forgotten when there are more than ``most_words``.
+    """
+
+    def __init__(self, encoders: list[Callable[[list[str]], tuple[np.ndarray, np.ndarray]]], most_words: int):
+        self.encoders, self.most_words = encoders, most_words
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.starts, self.sizes, self.ids = array("q"), array("q"), array("I")
+        # For each vocabulary: where a word's ids start, their number, and all ids.
+        self.held = [(array("q"), array("q"), array("I")) for _ in self.encoders]
 
     def _learn(self, words: list[str]) -> None:
-        found = list(self.encode(words))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
-        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
-        self.sizes.frombytes(sizes.tobytes())
-        self.ids.extend(chain.from_iterable(found))
-
-    def lookup(self, distinct: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words ``distinct[codes]`` in a row, and where each word's ids end."""
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        for encode, (starts, sizes, ids) in zip(self.encoders, self.held):
+            own, found = encode(words)
+            starts.frombytes((len(ids) + np.cumsum(own) - own).tobytes())
+            sizes.frombytes(own.astype(np.int64).tobytes())
+            ids.frombytes(found.astype(np.uint32).tobytes())
+
+    def lookup(self, distinct: list[str], codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary the ids of the words ``distinct[codes]`` in a row, and where each word's ids end."""
         if len(self.known) > self.most_words:
             self._forget()
-        new = list(dict.fromkeys(w for w in distinct if w not in self.known))
-        if new:
-            self._learn(new)
-        if not len(codes):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        places = np.array([self.known[w] for w in distinct], np.int64)[codes]
-        # Views, not copies: the cache is much larger than a slice.
-        starts, sizes, ids = (np.frombuffer(x, t) for x, t in (
-            (self.starts, np.int64), (self.sizes, np.int64), (self.ids, np.uint32)))
-        lengths = sizes[places]
-        ends = np.cumsum(lengths)
-        return ids[np.repeat(starts[places] - (ends - lengths), lengths) + np.arange(ends[-1])], ends
+        places = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = [distinct[k] for k in np.flatnonzero(places < 0)]
+        if missing:
+            self._learn(list(dict.fromkeys(missing)))
+            places[places < 0] = [self.known[w] for w in missing]
+        places, out = places[codes], []
+        for starts, sizes, ids in self.held:
+            # Views, not copies: the cache is much larger than a slice.
+            begins, lengths = np.frombuffer(starts, np.int64)[places], np.frombuffer(sizes, np.int64)[places]
+            ends = np.cumsum(lengths)
+            out.append((np.frombuffer(ids, np.uint32)[np.repeat(begins - ends + lengths, lengths)
+                                                      + np.arange(lengths.sum())], ends))
+        return out
