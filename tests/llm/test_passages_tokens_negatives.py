@@ -1,14 +1,19 @@
 """Repeated passages, aligned tokenizers and hard negatives against plain versions of what they compute."""
 
+import itertools
+import math
+import os
 import re
 from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.test_text_operators import documents_of, prose, sha
 from tickbars.llm import queries
+from tickbars.llm.hard_negatives import hard_negatives, hilbert_index
 from tickbars.llm.passage_dedup import Sketch, without_repeated_passages
 from tickbars.llm.token_alignment import align_tokens, byte_level, count_links, gallop, vocabulary_paths
 
@@ -136,3 +141,48 @@ def test_galloping_finds_every_place_from_any_guess():
     low = np.zeros(4000, np.int64)
     found = gallop(values, ends, rng.integers(0, len(ends), 4000), low, low + len(ends))
     assert found.tolist() == np.searchsorted(ends, values).tolist()
+
+
+def expected_negatives(rows):
+    """Brute force over (vec_id, label, whole-number vector, anchor)."""
+    rows = [r for r in rows if r[0] is not None and r[1] is not None and r[2]]
+    out = []
+    for anchor, label, vector, asks in rows:
+        if not asks:
+            continue
+        scores = sorted((-sum(a * b for a, b in zip(vector, v)), i, own) for i, own, v, _ in rows
+                        if i != anchor and len(v) == len(vector))
+        for p, positive, _ in [s for s in scores if s[2] == label][:5]:
+            fits = [(i, n) for n, i, own in scores if own != label and 30 * -p <= 100 * -n <= 90 * -p]
+            out += [(anchor, positive, rank, i, -p, -n) for rank, (i, n) in enumerate(fits[:10], 1)]
+    return sorted(out)
+
+
+def test_negatives_of_the_small_table(spark, tables):
+    rows = [(r["vec_id"], r["label"], r["embedding"]) for r in pq.read_table(os.path.join(tables, "embeddings.parquet")).to_pylist()]
+    whole = [(i, (label + 1) % 10 if label is not None and i % 7 == 0 else label,
+              v and all(x is not None and math.isfinite(x) for x in v) and [math.floor(256 * x) for x in v], i % 100 == 0)
+             for i, label, v in rows]
+    got = sorted(map(tuple, queries.mined_negatives(spark, tables).collect()))
+    assert got == expected_negatives(whole) and got
+
+
+def test_negatives_with_blocks_ties_and_odd_vectors(spark, monkeypatch):
+    for name, value in (("BLOCK_ROWS", 16), ("CHUNK_BLOCKS", 3), ("GROUP_ANCHORS", 5)):
+        monkeypatch.setattr(f"tickbars.llm.hard_negatives.{name}", value)
+    rng = np.random.default_rng(8)
+    centers = rng.integers(-40, 40, (4, 6))
+    rows = [(k, "abcd"[k % 4], (centers[k % 5 % 4] + rng.integers(-9, 9, 6)).tolist(), k % 10 == 0) for k in range(300)]
+    rows += [(400 + k, "b", [5] * 6, k == 0) for k in range(40)] + [(500, None, [1] * 6, True), (501, "a", None, True)]
+    rows += [(502, "lone", [3] * 6, True), (503, "a", [1, 2], True), (504, "a", [2, 2], None), (505, "b", [1, 1], False),
+             (506, "a", [], True), (None, "a", [1] * 6, True), (507, "a", [0] * 6, True), (508, "c", [10 ** 8] * 6, True)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label string, vector array<long>, anchor boolean")
+    assert sorted(map(tuple, hard_negatives(vectors).collect())) == expected_negatives(rows)
+    assert hard_negatives(vectors.limit(0)).count() == hard_negatives(vectors.where("not anchor")).count() == 0
+
+
+def test_the_curve_visits_neighbours():
+    points = np.array(list(itertools.product(range(8), repeat=3)))
+    places = hilbert_index(points, 3)
+    assert sorted(places) == list(range(512))
+    assert (np.abs(np.diff(points[np.argsort(places)], axis=0)).sum(axis=1) == 1).all()

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.llm.hard_negatives import hard_negatives
 from tickbars.llm.language_id import learn_languages, predict_languages
 from tickbars.llm.license_scan import scan_licenses
 from tickbars.llm.line_dedup import without_common_lines
@@ -125,3 +126,14 @@ def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None =
     aligned = align_tokens(_table(spark, folder, "documents"), *vocabulary_paths(vocabularies))
     return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, those of other labels that come near its best matches.
+
+    The label of every seventh embedding is wrong on purpose, one further than it was.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("vec_id"), label.cast("string").alias("label"),
+        whole_steps("embedding", 256).alias("vector"), (F.col("vec_id") % 100 == 0).alias("anchor")))

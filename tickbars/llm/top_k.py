@@ -31,16 +31,19 @@ def _scores(queries: pa.Table, candidates: pa.Table):
     """Slices of queries with their integer scores against all candidates and a mask of pairs that count."""
     q, c = _matrix(queries["vector"]), _matrix(candidates["vector"])
     q_ids, c_ids = queries["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    largest = np.abs(q.astype(float)).max(initial=0) * np.abs(c.astype(float)).max(initial=0) * max(1, q.shape[1])
-    # Products of doubles are exact below 2^53 and much faster.
-    kind = np.float64 if largest < 2 ** 53 else np.int64
-    turned = c.astype(kind).T
     for start in range(0, len(q), 256):
         part = slice(start, start + 256)
-        scores = (q[part].astype(kind) @ turned).astype(np.int64)
-        if largest >= 2 ** 62:
-            scores = _bounded(scores, q[part], c)
-        yield part, scores, q_ids[part, None] != c_ids[None, :]
+        yield part, inner_products(q[part], c), q_ids[part, None] != c_ids[None, :]
+
+
+def inner_products(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The whole-number inner products of the rows of ``q`` with those of ``c``, bounded to 64 bits."""
+    most = lambda x: np.abs(x.max(initial=0).astype(float)) + np.abs(x.min(initial=0).astype(float))
+    largest = most(q) * most(c) * max(1, q.shape[1])
+    # Products of doubles are exact below 2^53 and much faster.
+    kind = np.float64 if largest < 2 ** 53 else np.int64
+    scores = (q.astype(kind) @ c.astype(kind).T).astype(np.int64)
+    return _bounded(scores, q, c) if largest >= 2 ** 62 else scores
 
 
 def _bounded(scores: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
