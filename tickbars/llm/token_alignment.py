@@ -17,7 +17,7 @@ from tickbars.llm.arrow_text import text_slices
 from tickbars.llm.token_cache import TokenCache
 from tickbars.session import materialize
 
-REMEMBERED = 200_000
+REMEMBERED = 120_000
 # New words that are encoded in one piece of text.
 TOGETHER = 256
 # A word that ends in a blank, or holds the mark that stands for one, isn't encoded apart from its neighbours.
@@ -253,7 +253,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = table.value
-        for batch in batches:
+        # A batch may hold millions of links, so its rows are weighed in small parts.
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             links = batch.column("links")
             sizes = pc.list_value_length(links).to_numpy()
             at = np.searchsorted(pairs, links.flatten().to_numpy())
