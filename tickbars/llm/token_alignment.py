@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tickbars.llm.arrow_text import text_slices
 from tickbars.llm.token_cache import TokenCache
 from tickbars.session import materialize
 
-REMEMBERED = 120_000
+REMEMBERED = 100_000
 # New words that are encoded in one piece of text.
 TOGETHER = 256
 # A word that ends in a blank, or holds the mark that stands for one, isn't encoded apart from its neighbours.
@@ -173,6 +174,12 @@ def common_ends(ends: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
     return places, partner[places], overlaps
 
 
+@lru_cache(1)
+def encoder_of(a_path: str, b_path: str) -> Encoder:
+    """The encoder of two vocabularies, kept by a Python worker from task to task."""
+    return Encoder([Vocabulary.load(a_path), Vocabulary.load(b_path)])
+
+
 def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), values)
 
@@ -181,8 +188,8 @@ def _aligner(a_path: str, b_path: str):
     """An Arrow function that encodes texts with both vocabularies and cuts their tokens into groups."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = [Vocabulary.load(a_path), Vocabulary.load(b_path)]
-        encoder = Encoder(vocabularies)
+        encoder = encoder_of(a_path, b_path)
+        vocabularies = encoder.vocabularies
         for batch in text_slices(batches):
             texts = batch.column("text")
             sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
