@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tickbars.functions.ids import UUID_TEXT, normalize_uid
-from tickbars.functions.json_bodies import is_one_object, number_field, parse_body
+from tickbars.functions.json_bodies import int_field, is_one_object, number_field, parse_body
+from tickbars.operators.messages import judge_values
 from tickbars.plans import io_jobs
 from tickbars.session import scratch_path
 from tickbars.sources import topics
@@ -18,6 +19,26 @@ def test_only_one_whole_json_object_counts(spark):
     assert [r.ok for r in rows.select("k", is_one_object(F.col("t")).alias("ok")).orderBy("k").collect()] == [True] * 3 + [False] * 8
 
 
+def test_messages_are_read_as_they_are_written(spark):
+    tick = '{"tickerType":"VXAM","time":"2024-03-04 10:00:00","last":{"value":%s,"currency":"RUB"},"volume":%s%s}'
+    cases = [("1.5", "4", "", None), ("1.5", "4", ',"x":1,"x":{"y":2}', None), ("1.5", '"4"', "", None), ("1.5", '"+4"', "", "bad_volume"),
+             ("1.5", '" 4"', "", "bad_volume"), ("1.5", '"4."', "", "bad_volume"), ("1.5", '"4\\n"', "", "bad_volume"),
+             ("1.0000000000000000000001", "4", "", "bad_price"), ('"1.0000000000000000000001"', "4", "", "bad_price"),
+             ("1.5000000000000000000000", "4", "", None), ("15e-1", "4", "", None), ("1500", "4", "", None), ('"15000e-4"', "4", "", None),
+             ('"1e-4"', "4", "", "bad_price"), ("0", "4", "", None), ("1.5", "4", '},"end":{"z":1', "bad_json")]
+    messages = spark.createDataFrame([(k, tick % case[:3]) for k, case in enumerate(cases)], "k int, value string")
+    codes = lambda code: spark.createDataFrame([(code,)], "code string")
+    judged = judge_values(messages, codes("VXAM"), codes("RUB")).orderBy("k").collect()
+    assert [r.reason for r in judged] == [case[3] for case in cases]
+    assert [str(r.price) for r in judged if not r.reason] == ["1.500"] * 3 + ["1.500", "1.500", "1500.000", "1.500", "0.000"]
+
+
+def test_request_bodies_may_repeat_a_field(spark):
+    body = '{"tickerType":"VXAM","note":1,"volume":3,"note":2}'
+    row = spark.createDataFrame([(body,)], "t string").select(int_field(parse_body(F.col("t")), "volume").alias("n")).first()
+    assert row.n == 3
+
+
 def test_number_texts_follow_the_json_form(spark):
     rows = spark.createDataFrame([('{"value":"%s"}' % t,) for t in ("5", "+5", "12,5", "1.25", " 5", "5\\n")], "t string")
     got = [r.n for r in rows.select(number_field(parse_body(F.col("t")), "value").alias("n")).collect()]

@@ -7,7 +7,7 @@ string while an amount may be a number or a string holding one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -18,11 +18,13 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 def is_one_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else.
 
-    The text is parsed as a member of a larger object, so anything before or after it changes that object.
+    The text is parsed as a member of a larger object, so anything before or after it changes that object. A field
+    that an object repeats doesn't make it unreadable; this is a setting of the session, which is made here.
     """
-    outer = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    outer = F.try_parse_json(F.concat(F.lit('{"__only_value":'), text, F.lit(',"__after_value":1}')))
     members = F.size(outer.cast("map<string,variant>"))
-    return F.coalesce((members == 2) & F.schema_of_variant(F.try_variant_get(outer, "$.v", "variant"))
+    return F.coalesce((members == 2) & F.schema_of_variant(F.try_variant_get(outer, "$.__only_value", "variant"))
                       .startswith("OBJECT"), F.lit(False))
 
 

@@ -2,9 +2,9 @@
 
 A tick message is ``{"tickerType":..,"time":"yyyy-MM-dd HH:mm:ss",
 "last":{"value":<number>,"currency":..},"volume":<int>}``. Decoding parses each
-value twice: once with typed fields (the price as ``decimal(38,18)``, which keeps
-every digit of a JSON number or numeric string) and once with every field as
-text, which tells an absent or null field from one that is present but unusable.
+value twice: with every field as text, which tells an absent or null field from
+one that is present but unusable, and as VARIANT, which keeps every digit of the
+price.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickbars.functions.json_bodies import is_one_object
+from tickbars.functions.json_bodies import JSON_NUMBER, is_one_object
 from tickbars.functions.render import price_text, time_text
 
-TYPED_TICK = ("tickerType string, time string, "
-              "last struct<value decimal(38,18), currency string>, volume string")
 TEXT_TICK = "tickerType string, time string, last struct<value string, currency string>, volume string"
 
 MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -33,14 +31,26 @@ def parse_message_time(text: Column) -> Column:
     return F.when(text.rlike(MESSAGE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def decimals(number: Column) -> Column:
+    """How many decimals the text of a JSON number needs; negative for numbers that end in zeros."""
+    digits = F.regexp_replace(number, r"[eE].*$|[-.]", "")
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.*)$", 1).try_cast("int"), F.lit(0))
+    return F.length(F.regexp_extract(number, r"\.([0-9]+)", 1)) - zeros - exponent
+
+
 def exact_price(value: Column) -> Column:
-    """A decoded price with at most three decimals that fits decimal(19,3), else null."""
-    return F.when(value == F.round(value, 3), value.try_cast("decimal(19,3)"))
+    """The price in the JSON tick ``value``, a number or a text holding one, if it has at most three decimals.
+
+    Null for others and for prices beyond decimal(19,3). The number is taken as it is written: nothing is rounded.
+    """
+    text = F.try_variant_get(F.try_parse_json(value), "$.last.value", "string")
+    return F.when(text.rlike(JSON_NUMBER) & (decimals(text) <= 3), text.try_cast("decimal(19,3)"))
 
 
 def whole_volume(text: Column) -> Column:
-    """A whole number (JSON number or numeric string) within the 32-bit range, else null."""
-    v = text.try_cast("decimal(38,18)")
+    """A whole number (JSON number or a text holding one) within the 32-bit range, else null."""
+    v = F.when(text.rlike(JSON_NUMBER), text.try_cast("decimal(38,18)"))
     ok = (v == F.floor(v)) & (v >= F.lit(INT_MIN)) & (v <= F.lit(INT_MAX))
     return F.when(ok, v.cast("int"))
 

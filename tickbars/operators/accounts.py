@@ -419,3 +419,35 @@ def apply_updates(requests: DataFrame, users: DataFrame, stock_codes: DataFrame,
                       .alias("first_name"),
                       F.when(F.col("_win").isNotNull(), F.col("_win.new_last")).otherwise(F.col("last_name"))
                       .alias("last_name"))
+
+
+def lot_totals(stocks: DataFrame) -> DataFrame:
+    """Lots, units and turnover grouped by some, all or none of stock, currency and day, in one pass.
+
+    The ``by_`` columns tell a stored null, which is a group of its own, from a total. Turnover is null in totals over
+    currencies.
+    """
+    units = F.abs(F.col("quantity").cast("long"))
+    lots = stocks.select("stock", "currency", F.to_date("deal_time").alias("deal_date"), units.alias("units"),
+                         (F.col("price") * units).cast("decimal(38,2)").alias("turnover"))
+    grouped = lambda c: F.grouping(c) == 0
+    return lots.cube("stock", "currency", "deal_date").agg(
+        grouped("stock").alias("by_stock"), grouped("currency").alias("by_currency"), grouped("deal_date").alias("by_date"),
+        F.count("*").alias("lots"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("turnover"), F.lit(0)).cast("decimal(38,2)").alias("turnover")).select(
+        "by_stock", "by_currency", "by_date", "stock", "currency", "deal_date", "lots", "units",
+        F.when(F.col("by_currency"), F.col("turnover")).alias("turnover"))
+
+
+def sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Requests of one valid uid that follow each other in less than ``gap_seconds``, as one row per session.
+
+    ``requests`` holds each request once. It may be a stream with a watermark on ``received_at``; a session is then
+    written once, when no more requests can join it.
+    """
+    # Spark lets a session go on at the very moment its gap ends; here that starts a new one.
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    known = requests.withColumn("uid", ids.normalize_uid(F.col("uid"))).where("uid is not null")
+    return known.groupBy("uid", F.session_window("received_at", gap).alias("_session")).agg(
+        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
+        F.count("*").alias("requests"), F.count_if(F.col("op").isin("buy", "sell")).alias("orders")).drop("_session")

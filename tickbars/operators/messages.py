@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import json_ticks as jt
 from tickbars.functions.ids import tick_id
-from tickbars.functions.json_bodies import JSON_NUMBER
 from tickbars.functions.render import price_text, time_text
 from tickbars.schemas import TICK_COLUMNS
 from tickbars.sources.tables import mark_known
@@ -28,15 +27,14 @@ def judge_values(df: DataFrame, stock_codes: DataFrame, currency_codes: DataFram
     v = F.col(value_col)
     staged = df.withColumns({
         "_obj": jt.is_json_object(v),
-        "_t": F.from_json(v, jt.TYPED_TICK),
         "_s": F.from_json(v, jt.TEXT_TICK),
     })
     staged = staged.withColumns({
-        "_ticker": F.col("_t.tickerType"),
-        "_ts": jt.parse_message_time(F.col("_t.time")),
-        "_price": F.when(F.col("_s.last.value").rlike(JSON_NUMBER), jt.exact_price(F.col("_t.last.value"))),
-        "_currency": F.col("_t.last.currency"),
-        "_volume": jt.whole_volume(F.col("_t.volume")),
+        "_ticker": F.col("_s.tickerType"),
+        "_ts": jt.parse_message_time(F.col("_s.time")),
+        "_price": jt.exact_price(v),
+        "_currency": F.col("_s.last.currency"),
+        "_volume": jt.whole_volume(F.col("_s.volume")),
         "_missing": (F.col("_s.tickerType").isNull() | F.col("_s.time").isNull()
                      | F.col("_s.last.value").isNull() | F.col("_s.last.currency").isNull()
                      | F.col("_s.volume").isNull()),
@@ -59,7 +57,7 @@ def judge_values(df: DataFrame, stock_codes: DataFrame, currency_codes: DataFram
         "volume": F.when(ok, F.col("_volume")),
         "currency": F.when(ok, F.col("_currency")),
     })
-    return out.drop("_obj", "_t", "_s", "_ticker", "_ts", "_price", "_currency", "_volume",
+    return out.drop("_obj", "_s", "_ticker", "_ts", "_price", "_currency", "_volume",
                     "_missing", "_ticker_ok", "_currency_ok")
 
 
