@@ -398,19 +398,27 @@ def new_accounts(accepted: DataFrame) -> DataFrame:
                            revenue().alias("revenue"))
 
 
-def apply_updates(requests: DataFrame, users: DataFrame, stock_codes: DataFrame,
-                  currency_codes: DataFrame) -> DataFrame:
-    """The users table with names replaced by each user's latest applicable update.
+def applicable_updates(requests: DataFrame, users: DataFrame, stock_codes: DataFrame,
+                       currency_codes: DataFrame) -> DataFrame:
+    """Each distinct name update that applies, with its ``user_id``, ``new_first`` and ``new_last``.
 
-    An update applies when its uid resolves and its names are non-empty after
-    trimming and at most 64 characters; the greatest ``(received_at, req_id)`` wins.
+    An update applies when its uid resolves and its names are non-empty after trimming and at most 64 characters.
     """
     u = distinct_requests(requests.where(F.col("op") == "update"))
     d = decode_bodies(u, stock_codes, currency_codes)
     d = d.withColumns({"new_first": _clean_name(F.col("first_name")),
                        "new_last": _clean_name(F.col("last_name"))}).drop("first_name", "last_name")
     d = resolve_uids(d, users)
-    good = d.where(F.col("user_id").isNotNull() & F.col("ok") & _names_ok(F.col("new_first"), F.col("new_last")))
+    return d.where(F.col("user_id").isNotNull() & F.col("ok") & _names_ok(F.col("new_first"), F.col("new_last")))
+
+
+def apply_updates(requests: DataFrame, users: DataFrame, stock_codes: DataFrame,
+                  currency_codes: DataFrame) -> DataFrame:
+    """The users table with names replaced by each user's latest applicable update.
+
+    The greatest ``(received_at, req_id)`` wins.
+    """
+    good = applicable_updates(requests, users, stock_codes, currency_codes)
     latest = (good.withColumn("_key", _time_key("received_at", "req_id"))
               .groupBy("user_id").agg(F.max_by(F.struct("new_first", "new_last"), "_key").alias("_win")))
     out = users.join(latest, users["id"] == latest["user_id"], "left")
@@ -421,6 +429,62 @@ def apply_updates(requests: DataFrame, users: DataFrame, stock_codes: DataFrame,
                       .alias("last_name"))
 
 
+def name_versions(updates: DataFrame, users: DataFrame) -> DataFrame:
+    """Every version of each user's names: ``user_id, version, first_name, last_name, valid_from, valid_to``.
+
+    Version 1 has the stored names and no start. Each of the applicable ``updates`` that changes the names opens the
+    next version; of several at one moment, the one with the greatest ``req_id`` counts.
+    """
+    changes = updates.groupBy("user_id", F.col("received_at").alias("valid_from")).agg(
+        F.max(F.struct("req_id", "new_first", "new_last")).alias("_last")).select(
+        "user_id", "valid_from", F.col("_last.new_first").alias("first_name"), F.col("_last.new_last").alias("last_name"))
+    stored = users.select(F.col("id").alias("user_id"), F.lit(None).cast("timestamp").alias("valid_from"), "first_name", "last_name")
+    in_time = Window.partitionBy("user_id").orderBy("valid_from")
+    names = F.struct("first_name", "last_name")
+    new = F.col("valid_from").isNull() | ~names.eqNullSafe(F.lag(names).over(in_time))
+    versions = stored.unionByName(changes).withColumn("_new", new).where("_new")
+    return versions.select("user_id", F.row_number().over(in_time).alias("version"), "first_name", "last_name",
+                           "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+
+
+def names_at(gets: DataFrame, versions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """``req_id, user_id, version, first_name, last_name``: the names valid when each resolved request came.
+
+    A user's time is cut into buckets, so that the requests of a very active one are answered by many tasks. The
+    version in force when a bucket starts is carried over from the buckets before.
+    """
+    bucket = lambda at: F.coalesce(F.floor(F.unix_seconds(at) / bucket_seconds), F.lit(-1 << 62)).alias("_bucket")
+    names = F.struct("version", "first_name", "last_name")
+    opened = versions.select("user_id", bucket("valid_from"), F.col("valid_from").alias("_at"),
+                             F.lit(None).cast("long").alias("req_id"), names.alias("_names"))
+    asked = gets.select("user_id", bucket("received_at"), F.col("received_at").alias("_at"), "req_id")
+    events = opened.unionByName(asked, allowMissingColumns=True)
+    before = F.max("_last").over(Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    carried = events.groupBy("user_id", "_bucket").agg(F.max("_names").alias("_last")).select(
+        "user_id", "_bucket", before.alias("_before"))
+    # At one moment a version, which has no req_id, comes before the requests.
+    inside = F.last("_names", ignorenulls=True).over(Window.partitionBy("user_id", "_bucket").orderBy("_at", "req_id"))
+    return (events.withColumn("_inside", inside).where("req_id is not null").join(carried, ["user_id", "_bucket"])
+            .select("req_id", "user_id", F.coalesce("_inside", "_before").alias("_valid"))
+            .select("req_id", "user_id", "_valid.*"))
+
+
+def daily_account_sketches(requests: DataFrame, log2_size: int = 14) -> DataFrame:
+    """``day, requests, accounts``: each UTC day's requests, counted, and its valid uids as a mergeable HyperLogLog sketch.
+
+    ``requests`` holds each request once. A sketch takes at most 2**log2_size bytes; 14 gives a standard error of 0.8 %.
+    """
+    return requests.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("requests"), F.hll_sketch_agg(ids.normalize_uid(F.col("uid")), log2_size).alias("accounts"))
+
+
+def accounts_per_period(daily: DataFrame) -> DataFrame:
+    """Requests and estimated accounts of each week (from Monday) and month, merged from daily sketches."""
+    period = lambda name: F.struct(F.lit(name).alias("period"), F.trunc("day", name).alias("period_start"))
+    return daily.select("*", F.inline(F.array(period("week"), period("month")))).groupBy("period", "period_start").agg(
+        F.sum("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("accounts_est"))
+
+
 def lot_totals(stocks: DataFrame) -> DataFrame:
     """Lots, units and turnover grouped by some, all or none of stock, currency and day, in one pass.
 

@@ -80,6 +80,19 @@ def message_ticks(decoded: DataFrame) -> DataFrame:
             .select(*TICK_COLUMNS))
 
 
+def true_times(judged: DataFrame) -> DataFrame:
+    """Accepted messages with ``true_ts``: their time, moved by 12 hours where it was written on a 12-hour clock.
+
+    Such a clock writes 13:05 as 01:05 and 00:05 as 12:05. No trade happens after its message arrives (``timestamp``): a
+    morning time is taken for the afternoon if that had come by then, and a time past noon for the night before if not.
+    """
+    half = F.expr("interval 12 hours")
+    ts, hour, arrived = F.col("ts"), F.hour("ts"), F.col("timestamp")
+    true = (F.when(hour.between(1, 11) & (ts + half <= arrived), ts + half)
+            .when((hour == 12) & (ts > arrived), ts - half).otherwise(ts))
+    return judged.where(F.col("reason").isNull()).withColumn("true_ts", true)
+
+
 def flatten(decoded: DataFrame) -> DataFrame:
     """Accepted messages as flat rows with a stable id and text forms of time and price."""
     ok = decoded.where(F.col("reason").isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators import account_load
 from tickbars.operators import accounts as acc
-from tickbars.session import scratch_path
+from tickbars.session import materialize, scratch_path
 from tickbars.sources.sinks import write_snapshot
 from tickbars.sources.tables import code_list, read_table
 
@@ -142,6 +142,28 @@ def lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
                        _t(spark, folder, "user_stocks"), _t(spark, folder, "user_funds"))
 
 
+def name_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of each user's names, when it was valid and how many lookups came in that time.
+
+    ``out`` gets ``history`` and ``answers``, the names that each resolved lookup would have seen.
+    """
+    root, users = out.rstrip("/") if out else scratch_path(spark, "names"), _t(spark, folder, "account_users")
+    requests = _t(spark, folder, "account_requests")
+    versions = materialize(acc.name_versions(acc.applicable_updates(requests, users, *_codes(spark, folder)), users), "versions")
+    gets = acc.resolve_uids(acc.distinct_requests(requests.where("op = 'get'")), users).where("user_id is not null")
+    write_snapshot(acc.names_at(gets, versions), f"{root}/answers")
+    asked = spark.read.parquet(f"{root}/answers").groupBy("user_id", "version").agg(F.count("*").alias("gets"))
+    write_snapshot(versions.join(asked, ["user_id", "version"], "left").fillna(0, ["gets"]), f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
+def accounts_by_period(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Requests and estimated accounts per week and month, from the daily summaries stored in ``out``."""
+    path = out or scratch_path(spark, "daily_accounts")
+    write_snapshot(acc.daily_account_sketches(acc.distinct_requests(_t(spark, folder, "account_requests"))), path)
+    return acc.accounts_per_period(spark.read.parquet(path))
+
+
 # --- reference SQL ----------------------------------------------------------------
 
 DISTINCT_REQUESTS_CTE = r"""
@@ -395,3 +417,22 @@ USERS_AFTER_UPDATES_SQL = ("WITH " + DISTINCT_REQUESTS_CTE.replace(
 SELECT u.id, u.uid, CASE WHEN w.user_id IS NULL THEN u.first_name ELSE w.f1 END AS first_name,
        CASE WHEN w.user_id IS NULL THEN u.last_name ELSE w.l1 END AS last_name
 FROM account_users u LEFT JOIN win w ON w.user_id = u.id""")
+
+NAME_HISTORY_SQL = USERS_AFTER_UPDATES_SQL[:USERS_AFTER_UPDATES_SQL.index(", win AS (")] + r""", names AS (
+  SELECT id AS user_id, NULL AS valid_from, first_name, last_name FROM account_users
+  UNION ALL
+  SELECT user_id, received_at, arg_max(f1, req_id), arg_max(l1, req_id) FROM upd
+  WHERE length(f1) BETWEEN 1 AND 64 AND length(l1) BETWEEN 1 AND 64 GROUP BY user_id, received_at
+), changes AS (
+  SELECT *, lag(first_name) OVER w AS old_first, lag(last_name) OVER w AS old_last
+  FROM names WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST)
+), versions AS (
+  SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, first_name, last_name, valid_from,
+         lead(valid_from) OVER w AS valid_to
+  FROM changes WHERE valid_from IS NULL OR first_name IS DISTINCT FROM old_first OR last_name IS DISTINCT FROM old_last
+  WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT v.*, count(r.req_id) AS gets
+FROM versions v LEFT JOIN resolved r ON r.op = 'get' AND r.user_id = v.user_id
+  AND (v.valid_from IS NULL OR r.received_at >= v.valid_from) AND (v.valid_to IS NULL OR r.received_at < v.valid_to)
+GROUP BY ALL"""

@@ -10,7 +10,9 @@ from tickbars.functions import render
 from tickbars.operators import bars as bar_ops
 from tickbars.operators import messages as msg_ops
 from tickbars.operators import ticks as tick_ops
-from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, file_ticks, uuid_sql
+from tickbars.plans.tick_jobs import JUDGED_LINES_SQL, MINUTE_BARS_BODY, file_ticks, uuid_sql
+from tickbars.session import materialize, scratch_path
+from tickbars.sources.sinks import write_snapshot
 from tickbars.sources.tables import code_list, read_table
 
 
@@ -92,9 +94,27 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tick_rows.unionByName(bar_rows)
 
 
-# --- reference SQL ----------------------------------------------------------------
+def clock_repaired_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One-minute bars of the message trades, with times written on a 12-hour clock put right.
+
+    ``repaired`` counts a bar's trades whose time was changed. ``out`` gets ``bars`` and ``repairs``, each changed
+    message with its written and its true time; the message log stays as it is.
+    """
+    root = out.rstrip("/") if out else scratch_path(spark, "clock_repair")
+    judged = msg_ops.judge_values(read_table(spark, folder, "tick_messages"), code_list(spark, folder, "stock_codes"),
+                                  code_list(spark, folder, "currency_codes"))
+    timed = materialize(msg_ops.true_times(judged.drop("key", "value")), "timed_messages")
+    repairs = timed.where("true_ts != ts")
+    write_snapshot(repairs.select("topic", "partition", "offset", "ticker", "currency", F.col("ts").alias("written_ts"), "true_ts"),
+                   f"{root}/repairs")
+    bars = bar_ops.ohlcv(msg_ops.message_ticks(timed.withColumn("ts", F.col("true_ts"))), 60)
+    counts = repairs.groupBy("ticker", "currency", F.date_trunc("minute", "true_ts").alias("window_start")).agg(
+        F.count("*").alias("repaired"))
+    write_snapshot(bars.join(counts, ["ticker", "currency", "window_start"], "left").fillna(0, ["repaired"]), f"{root}/bars")
+    return spark.read.parquet(f"{root}/bars")
 
 
+# --- reference SQL ----------------------------------------------------------------
 
 # Decoded messages. DuckDB reads the price from the JSON text of the number.
 DECODED_MESSAGES_CTE = r"""
@@ -231,3 +251,12 @@ refs AS (
   SELECT DISTINCT 'bar', ticker || '@' || currency || '@' || strftime(date_trunc('minute', ts), '%Y-%m-%d %H:%M:%S') FROM merged
 )
 SELECT kind, ref, """ + uuid_sql("kind || '|' || ref") + " AS id FROM refs")
+
+CLOCK_REPAIRED_BARS_SQL = "WITH " + DECODED_MESSAGES_CTE + r""", timed AS (
+  SELECT d.*, CASE WHEN hour(ts) BETWEEN 1 AND 11 AND ts + INTERVAL 12 HOUR <= m."timestamp" THEN ts + INTERVAL 12 HOUR
+                   WHEN hour(ts) = 12 AND ts > m."timestamp" THEN ts - INTERVAL 12 HOUR ELSE ts END AS true_ts
+  FROM decoded d JOIN tick_messages m USING (topic, "partition", "offset") WHERE reason IS NULL
+), ticks AS (
+  SELECT ticker, currency, true_ts AS ts, price, volume, "offset" AS seq, topic || '/' || "partition" AS source, true_ts <> ts AS changed
+  FROM timed
+)""" + MINUTE_BARS_BODY.format(width=60).replace("FROM ticks", ", count(*) FILTER (changed) AS repaired\nFROM ticks")
