@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrow_text import text_slices
+from tickbars.llm.hot_keys import spread_join
 from tickbars.session import materialize
 
 # What a credential looks like, and the fewest characters of the whole match or, for assignments, of the value.
@@ -45,9 +48,16 @@ def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
-    known = [(start, end) for _, start, end, _ in found]
+    known = sorted((start, end) for _, start, end, _ in found)
+    starts, ends = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+
+    def covered(start: int, end: int) -> bool:
+        """Whether a known form that starts before ``end`` reaches beyond ``start``."""
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
     found += [("bare", m.start(), m.end(), m[0]) for m in BARE.finditer(text)
-              if not any(s < m.end() and m.start() < e for s, e in known) and entropy(m[0]) >= BARE_ENTROPY]
+              if not covered(m.start(), m.end()) and entropy(m[0]) >= BARE_ENTROPY]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -62,17 +72,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 example_owners: int = 3) -> DataFrame:
+                 example_owners: int = 3, example_repositories: int = 100) -> DataFrame:
     """The credentials of every text, each with the number of repositories and owners that hold its value.
 
     Returns a row per row of ``docs``: ``doc_id`` and ``secrets``, an array of ``kind, start, end`` (code
     points, end exclusive), ``text`` (the value), ``n_repositories, n_owners`` and ``verdict``, in the order
-    of start and kind. The verdict is ``example`` for values that ``example_owners`` or more owners hold: they
-    are copied from manuals. Others are ``live``. Known forms stay in the list with either verdict; a bare
+    of start and kind. The verdict is ``example`` for values that ``example_owners`` or more owners hold, or that stand in
+    ``example_repositories`` or more repositories, whoever owns them: they are copied from manuals. Others are ``live``. Known forms stay in the list with either verdict; a bare
     word is kept only when live.
 
     The texts are read once. Values are counted over the whole corpus by their hashes, first per repository
-    and owner, so a value that is everywhere is summed up before it is shuffled. Null texts are empty; a
+    and owner, so a value that is everywhere is summed up before it is shuffled. Its places are dealt over several tasks. Null texts are empty; a
     null repository or owner counts as none; rows without a doc_id and repeated rows keep their own spans.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
@@ -82,12 +92,15 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         _scan, f"doc_id long, repository string, owner string, found {FOUND}")
         .withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = scanned.select("row", "repository", "owner", F.explode("found").alias("s"))
-    held = each.select(F.col("s.value").alias("value"), "repository", "owner").distinct()
-    spread = held.groupBy("value").agg(F.count_distinct("repository").alias("n_repositories"),
-                                       F.count_distinct("owner").alias("n_owners"))
+    held = each.groupBy(F.col("s.value").alias("value"), "repository", "owner").agg(F.count("*").alias("places"))
+    spread = materialize(held.groupBy("value").agg(
+        F.count_distinct("repository").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"),
+        F.sum("places").alias("places")), "secret_owners")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("s.kind"))
-    judged = each.select("row", "s", F.col("s.value").alias("value")).join(spread, "value").withColumn(
-        "verdict", F.when(F.col("n_owners") >= example_owners, "example").otherwise("live")) \
+    copied = (F.col("n_owners") >= example_owners) | (F.col("n_repositories") >= example_repositories)
+    placed = each.select("row", "s", F.col("s.value").alias("value"))
+    judged = spread_join(placed, spread, ["value"], "places", ["row", "s.start"]).withColumn(
+        "verdict", F.when(copied, "example").otherwise("live")) \
         .where("s.kind != 'bare' or verdict = 'live'") \
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
             F.col("s.start").alias("start"), order.alias("order"), F.col("s.kind").alias("kind"),

@@ -60,6 +60,8 @@ class ByteStream:
         self.packed = start == b"\x1f\x8b"
         self.raw = start
         self.unpacker = zlib.decompressobj(31) if self.packed else None
+        # Bytes of all lines taken so far, with their ends.
+        self.line_bytes = 0
 
     def _more(self) -> bool:
         data = b""
@@ -77,12 +79,17 @@ class ByteStream:
         self.held, self.at = self.held[self.at:] + data, 0
         return True
 
-    def line(self) -> bytes | None:
-        """The next line without its end; None at the end of the archive."""
-        while (end := self.held.find(b"\n", self.at)) < 0:
+    def line(self, most: int | None = None) -> bytes | None:
+        """The next line without its end, cut after ``most`` bytes; None at the end of the archive."""
+        while (end := self.held.find(b"\n", self.at, None if most is None else self.at + most)) < 0:
+            if most is not None and len(self.held) - self.at >= most:
+                end = self.at + most - 1
+                break
             if not self._more():
                 return None
-        line, self.at = self.held[self.at: end].rstrip(b"\r"), end + 1
+        line = self.held[self.at: end + 1].rstrip(b"\r\n")
+        self.line_bytes += end + 1 - self.at
+        self.at = end + 1
         return line
 
     def take(self, size: int) -> bytes:
@@ -139,14 +146,16 @@ def read_records(file, wanted, payload: bool) -> Iterator[dict]:
             stream.skip(left)
             continue
         row |= {"payload_bytes": left, "payload": None}
-        if left and headers.get("content-type", "").startswith("application/http"):
-            http, used = {}, len(stream.line() or b"") + 2
-            while line := stream.line():
+        if left and headers.get("content-type", "").lower().startswith("application/http"):
+            http, block_end = {}, stream.line_bytes + left
+            stream.line(left)  # the status
+            while (left := block_end - stream.line_bytes) and (line := stream.line(left)):
                 name, _, value = line.decode("latin-1").partition(":")
                 http[name.strip().lower()] = value.strip()
-                used += len(line) + 2
-            left -= used + 2
-            row["payload_bytes"] = int(http.get("content-length", left))
+            row["payload_bytes"] = left = block_end - stream.line_bytes
+            # A revisit leaves its payload out. For others the header may be wrong, and the block tells the length.
+            if row["record_type"] == "revisit" and (told := http.get("content-length", "")).isascii() and told.isdigit():
+                row["payload_bytes"] = int(told)
         if payload and row["record_type"] != "revisit":
             row["payload"] = stream.take(left)
         else:
