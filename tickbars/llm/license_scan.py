@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.session import materialize
+
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -101,29 +103,29 @@ def _labelled(starts, label: str):
     return F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
 
 
-def _templates(spark: SparkSession, docs: DataFrame, threshold: float) -> tuple[DataFrame, list[str], int]:
-    """A row per prefix word of each template, all words of the templates, and the most words a notice takes up.
-
-    The words are in the order of their frequency in the corpus, rarest first. A notice that holds the needed
-    number of a template's distinct words must hold one of its prefix. The size of all results is bounded by
-    the list of templates, whatever the corpus.
-    """
-    texts = [(label, parts, text.replace(".", " ").split()) for label, parts, text in TEMPLATES]
-    vocabulary = sorted({w for _, _, words in texts for w in words})
-    counted = docs.select(F.explode(F.array_intersect(text_words("text"), F.array(*map(F.lit, vocabulary))))
-                          .alias("word")).groupBy("word").count()
-    documents = {row["word"]: row["count"] for row in counted.collect()}
-    vocabulary.sort(key=lambda w: (documents.get(w, 0), w))
+def _templates(threshold: float) -> list[tuple[str, str, list[str], int, int]]:
+    """``license, pattern, words, needed, reach`` of each template: its distinct words, how many of them a notice must
+    hold, and the most words that a notice takes up."""
     rows = []
-    for label, parts, text in texts:
-        words = [w for w in vocabulary if w in set(text)]
+    for label, parts, text in TEMPLATES:
+        text = text.replace(".", " ").split()
+        words = sorted(set(text))
         needed = min(math.ceil(threshold * len(words) - 1e-9), len(words) - 1)
         pattern = "^" + "".join(rf"(?=(?:.* )?(?:{part})(?: |$))" for part in parts)
-        rows += [(label, pattern, words, needed, max(2 * len(text), LEAST_REACH), word)
-                 for word in words[: len(words) - needed + 1]]
-    table = spark.createDataFrame(rows, "license string, pattern string, template_words array<string>, needed int, "
-                                        "reach int, prefix_word string")
-    return table, vocabulary, max(row[4] for row in rows)
+        rows.append((label, pattern, words, needed, max(2 * len(text), LEAST_REACH)))
+    return rows
+
+
+def _prefixes(templates: list[tuple], vocabulary: list[str]) -> list[tuple]:
+    """A row per template and prefix word, with the template's words in the order of ``vocabulary``, rarest first.
+
+    A notice that holds the needed number of a template's words must hold one of its prefix.
+    """
+    rows = []
+    for label, pattern, words, needed, reach in templates:
+        words = sorted(words, key=vocabulary.index)
+        rows += [(label, pattern, words, needed, reach, word) for word in words[: len(words) - needed + 1]]
+    return rows
 
 
 def scan_licenses(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -135,32 +137,43 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
     A notice is a run of words, over any line breaks, that holds at least ``threshold`` of a template's distinct
     words, or all but one of a short template's, and the parts that tell its license from others.
 
-    Method: texts are cut into blocks that overlap by the longest run, so each run lies whole in one. The join
+    Method: the texts are split once. The words of those that hold enough of any template's words, wherever they stand,
+    are written and cut into blocks that overlap by the longest run, so each run lies whole in one. The join
     is on the templates' prefix words only, in the corpus's own order of frequency, so common words produce no
     candidates. The positional filter drops a block that has too few template words from its first common
     word on, and the runs of the rest are compared. The template side is a constant of this module and the
     only side that is broadcast.
 
-    Null and empty texts have no words. Rows without a doc_id get phrases but no notices, and rows that repeat
-    one share their notices. No rows give no rows.
+    Null and empty texts have no words. Rows without a doc_id and rows that repeat one keep their own notices. No rows
+    give no rows.
     """
-    spark = docs.sparkSession
-    templates, vocabulary, step = _templates(spark, docs, threshold)
-    prefix = F.array(*[F.lit(row[0]) for row in templates.select("prefix_word").distinct().collect()])
-    rare = F.array(*[F.lit(phrase.split()[-1 if phrase.split()[-1].isalpha() else 0]) for phrase in PHRASES])
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_words("text").alias("words"))
-
+    spark, templates = docs.sparkSession, _templates(threshold)
+    vocabulary, step = sorted({w for row in templates for w in row[2]}), max(row[4] for row in templates)
+    strings = lambda values: F.array(*map(F.lit, values))
+    rare = strings(phrase.split()[-1 if phrase.split()[-1].isalpha() else 0] for phrase in PHRASES)
     places = F.concat(*[_labelled(phrase_starts("words", phrase), label) for phrase, label in PHRASES.items()])
     none = F.array().cast("array<struct<start:int,label:string>>")
-    found = rows.select("doc_id", F.size("words").cast("long").alias("n_words"),
-                        F.when(F.arrays_overlap("words", rare), F.sort_array(places)).otherwise(none).alias("phrases"))
-
+    enough = F.exists(F.array(*[F.struct(strings(row[2]).alias("words"), F.lit(row[3]).alias("needed")) for row in templates]),
+                      lambda t: F.size(F.array_intersect(t["words"], F.col("known"))) >= t["needed"])
+    scanned = materialize(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_words("text").alias("words"))
+        .withColumn("known", F.array_intersect(strings(vocabulary), "words"))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
+                F.when(F.arrays_overlap("words", rare), F.sort_array(places)).otherwise(none).alias("phrases"),
+                "known", F.when(enough, F.col("words")).alias("words")), "license_words")
+
+    # One count per word of the templates, whatever the corpus.
+    counts = {r["word"]: r["count"] for r in scanned.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
+    vocabulary.sort(key=lambda w: (counts.get(w, 0), w))
+    prefixes = _prefixes(templates, vocabulary)
+    table = spark.createDataFrame(prefixes, "license string, pattern string, template_words array<string>, needed int, "
+                                            "reach int, prefix_word string")
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
-    blocks = rows.where(F.col("doc_id").isNotNull() & F.arrays_overlap("words", prefix)) \
-        .select("doc_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, 2 * step))).alias("block")) \
-        .withColumn("known", F.array_intersect(F.array(*map(F.lit, vocabulary)), "block"))
-    candidates = blocks.select("doc_id", "block", "known", F.posexplode("known").alias("place", "prefix_word")) \
-        .join(F.broadcast(templates), "prefix_word") \
+    blocks = scanned.where(F.arrays_overlap("words", strings(sorted({row[-1] for row in prefixes})))) \
+        .select("row", F.explode(F.transform(starts, lambda at: F.slice("words", at, 2 * step))).alias("block")) \
+        .withColumn("known", F.array_intersect(strings(vocabulary), "block"))
+    candidates = blocks.select("row", "block", "known", F.posexplode("known").alias("place", "prefix_word")) \
+        .join(F.broadcast(table), "prefix_word") \
         .where((F.size("known") - F.col("place") >= F.col("needed"))
                & (F.size(F.array_intersect("template_words", "known")) >= F.col("needed"))
                & (F.get(F.array_intersect("template_words", "known"), F.lit(0)) == F.col("prefix_word")))
@@ -172,11 +185,11 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     own = F.filter(F.sequence(F.lit(1), F.least(F.size("block"), F.lit(step))),
                    lambda at: F.array_contains("template_words", F.get("block", at - 1)))
-    notices = candidates.select("doc_id", "license", F.array_max(F.transform(own, held)).alias("common"),
+    notices = candidates.select("row", "license", F.array_max(F.transform(own, held)).alias("common"),
                                 F.size("template_words").alias("size")).where("common is not null") \
-        .groupBy("doc_id", "license").agg(F.max(F.col("common") / F.col("size")).alias("containment")) \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
+        .groupBy("row", "license").agg(F.max(F.col("common") / F.col("size")).alias("containment")) \
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
             F.col("license").alias("label"), "containment"))).alias("notices"))
-    return found.join(notices, "doc_id", "left").select(
+    return scanned.select("row", "doc_id", "n_words", "phrases").join(notices, "row", "left").select(
         "doc_id", "n_words", "phrases",
         F.coalesce("notices", F.array().cast("array<struct<label:string,containment:double>>")).alias("notices"))
