@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
-# Characters stripped around a caller-supplied uid.
-UID_BLANKS = " \t\r\n\f\u000b"
+# Characters stripped around uids and names that callers supply.
+BLANKS = " \t\r\n\f\u000b"
 
 
 def uuid_from_text(text: Column) -> Column:
@@ -40,5 +40,5 @@ def bar_id(ticker: Column, currency: Column, window_start: Column) -> Column:
 
 def normalize_uid(raw: Column) -> Column:
     """The canonical lower-case uid when ``raw`` is UUID text after stripping blanks, else null."""
-    stripped = F.btrim(raw, F.lit(UID_BLANKS))
+    stripped = F.btrim(raw, F.lit(BLANKS))
     return F.when(stripped.rlike(UUID_TEXT), F.lower(stripped))

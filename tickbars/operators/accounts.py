@@ -18,7 +18,6 @@ from tickbars.sources.tables import mark_known
 
 NAME_MAX = 64
 CODE_MAX = 8
-NAME_BLANKS = " \t\r\n"
 
 
 # --- the request log -----------------------------------------------------------------
@@ -325,7 +324,7 @@ def daily_active_accounts(requests: DataFrame, relative_error: float = 0.01) ->
 # --- sign-ups and name updates ---------------------------------------------------------------
 
 def _clean_name(name: Column) -> Column:
-    return F.btrim(name, F.lit(NAME_BLANKS))
+    return F.btrim(name, F.lit(ids.BLANKS))
 
 
 def _names_ok(first: Column, last: Column) -> Column:

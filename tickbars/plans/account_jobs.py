@@ -334,8 +334,8 @@ WHERE r.op = 'deposit' AND r.ok AND r.user_id IS NOT NULL"""
 SIGNUP_CTE = r"""
 su AS (
   SELECT req_id, received_at, uid_norm, b_first, b_last, ok,
-         trim(b_first, ' ' || chr(9) || chr(10) || chr(13)) AS f1,
-         trim(b_last, ' ' || chr(9) || chr(10) || chr(13)) AS l1
+         trim(b_first, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS f1,
+         trim(b_last, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS l1
   FROM judged_bodies WHERE op = 'signup'
 ), su_judged AS (
   SELECT *, CASE WHEN uid_norm IS NULL THEN 'bad_uid' WHEN NOT ok THEN 'bad_body'
@@ -407,8 +407,8 @@ USERS_AFTER_UPDATES_SQL = ("WITH " + DISTINCT_REQUESTS_CTE.replace(
     "resolved AS (SELECT n.* EXCLUDE (uid_norm), n.uid_norm, o.user_id") + ", " + BODIES_CTE.replace(
     "FROM norm\n", "FROM resolved\n") + r"""
 , upd AS (
-  SELECT user_id, received_at, req_id, trim(b_first, ' ' || chr(9) || chr(10) || chr(13)) AS f1,
-         trim(b_last, ' ' || chr(9) || chr(10) || chr(13)) AS l1
+  SELECT user_id, received_at, req_id, trim(b_first, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS f1,
+         trim(b_last, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS l1
   FROM judged_bodies WHERE op = 'update' AND ok AND user_id IS NOT NULL
 ), win AS (
   SELECT user_id, arg_max(f1, (received_at, req_id)) AS f1, arg_max(l1, (received_at, req_id)) AS l1
