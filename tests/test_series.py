@@ -1,5 +1,6 @@
 """Bars, averages, outages, sessions and totals worked out by hand on a few made-up rows."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators import accounts, bar_table, series
 from tickbars.session import scratch_path
+from tests.test_plans import plan_text
 
 TICK = "ticker string, ts timestamp, price decimal(19,3), volume int, currency string, source string, seq bigint"
 
@@ -116,3 +118,10 @@ def test_lot_totals_tell_stored_nulls_from_totals(spark):
     assert got[False, False, True, None, None, date(2024, 3, 4)] == (2, 7, None)
     for ways in {key[:3] for key in got}:
         assert sum(v[0] for k, v in got.items() if k[:3] == ways) == 3
+
+
+def test_rolling_prices_add_up_each_trade_once(spark):
+    plan = plan_text(series.rolling_price(ticks_of(spark, [(at("10:00:00"), "1", 1)])), "simple")
+    frames = re.findall(r"RangeFrame, ([^,]+),", plan)
+    # A frame with a moving start would be added up anew for every moment.
+    assert frames and set(frames) == {"unboundedpreceding$()"}

@@ -34,7 +34,8 @@ def rolling_price(ticks: DataFrame, seconds: int = 1800, block_seconds: int = BL
 
     A tick exactly ``seconds`` old is out, all ticks of the moment itself are in. Trades of one moment are added up
     first. An instrument's time is cut into blocks, which tasks average on their own: moments that later
-    blocks look back at are also copied into these.
+    blocks look back at are also copied into these. What is in the stretch is the block's running total less the
+    total of what is out of it, so a moment costs the same however many trades the stretch has.
     """
     moments = ticks.groupBy("ticker", "ts").agg(
         F.count("*").alias("trades"), F.sum(F.col("volume").cast("long")).alias("volume"),
@@ -43,8 +44,9 @@ def rolling_price(ticks: DataFrame, seconds: int = 1800, block_seconds: int = BL
     own = F.floor(at / size)
     placed = moments.withColumn("_at", at).withColumn("_own", own).withColumn(
         "_block", F.explode(F.sequence("_own", F.floor((F.col("_at") + back - 1) / size))))
-    last = Window.partitionBy("ticker", "_block").orderBy("_at").rangeBetween(1 - back, 0)
-    total = {c: F.sum(c).over(last) for c in ("trades", "volume", "turnover")}
+    block = Window.partitionBy("ticker", "_block").orderBy("_at")
+    upto, out = [block.rangeBetween(Window.unboundedPreceding, end) for end in (0, -back)]
+    total = {c: F.sum(c).over(upto) - F.coalesce(F.sum(c).over(out), F.lit(0)) for c in ("trades", "volume", "turnover")}
     return placed.select("ticker", "ts", "_own", "_block", *[v.alias(c) for c, v in total.items()]) \
         .where("_own = _block").select(
         "ticker", "ts", "trades", "volume", F.col("turnover").cast("decimal(38,3)").alias("turnover"),
