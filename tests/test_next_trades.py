@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from tests.test_plans import plan_text
 from tickbars.session import scratch_path
 from tickbars.streaming.jobs import start_parquet
 from tickbars.streaming.orders import next_trades
@@ -38,3 +39,14 @@ def test_each_order_gets_its_next_trades_once(spark):
     assert got == [(1, 1), (1, 2), (1, 6), (2, 2), (2, 3), (2, 6), (5, 2), (5, 3), (5, 6), (6, 7), (6, 8), (7, 7), (7, 8)]
     # Of the 10 o'clock rows nothing is kept: two orders twice (once to know copies) and two trades remain.
     assert kept <= 6
+
+
+def test_orders_look_only_at_trades_of_their_time(spark):
+    root = scratch_path(spark, "next_plan")
+    for name, schema in (("requests", REQUEST), ("messages", MESSAGE)):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}")
+    codes = [spark.createDataFrame([(c,)], "code string") for c in ("VXAM", "RUB")]
+    plan = plan_text(next_trades(spark.readStream.schema(REQUEST).parquet(f"{root}/requests"),
+                                 spark.readStream.schema(MESSAGE).parquet(f"{root}/messages"), *codes), "simple")
+    joins = [line for line in plan.splitlines() if "StreamingSymmetricHashJoin" in line]
+    assert len(joins) == 1 and "_look_at" in joins[0].split("]")[0] and "_stretch" in joins[0].split("]")[1]
