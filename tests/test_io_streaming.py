@@ -231,6 +231,14 @@ def test_frames_published_once_across_restart(spark, workdir, codes):
     assert [(r.frame_id, r.reason) for r in rejected.collect()] == [(4, "bad_json")]
 
 
+def test_small_frame_files_are_taken_together(spark, workdir, codes):
+    for k in range(5):
+        _write_frames(f"{workdir}/frames/{k}.parquet", [(k, "text", _message("2024-03-04 10:00:00", 1.5))], 1_700_000_000 + k)
+    query = stream_jobs.frames_to_topics(spark, f"{workdir}/frames", *codes, f"{workdir}/out", bytes_per_batch=1 << 20)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
+    assert topics.read_topics(spark, f"{workdir}/out/topics").count() == 5
+
+
 def test_streaming_window_function(spark, workdir, codes):
     from tickbars.operators import bars as bar_ops
     from tickbars.operators import messages as msg_ops
