@@ -42,3 +42,8 @@ def test_request_copies_removed_by_hash_aggregate(spark, sf001):
 def test_no_python_in_account_documents(spark, sf001):
     plan = plan_text(account_jobs.account_documents(spark, sf001), "simple")
     assert "Python" not in plan
+
+
+def test_messages_are_parsed_once_for_their_price(spark, sf001):
+    plan = plan_text(message_jobs.decoded_messages(spark, sf001), "simple")
+    assert plan.count("$.last.value") == 1
