@@ -106,6 +106,15 @@ def test_worth_at_the_end_of_each_trading_day(spark):
     assert ledger.daily_worth(none, users, funds, stocks, ticks.limit(0), *codes).count() == 0
 
 
+def test_worth_per_day_is_added_up_where_it_arises(spark):
+    """Rows per user, stock and day are many, so none of them is shuffled."""
+    users, funds, stocks, ticks, *codes = market(spark)
+    settled = ledger.settle(spark.createDataFrame(REQUESTS, REQUEST), users, funds, stocks, ticks, *codes)
+    plan = ledger.daily_worth(settled, users, funds, stocks, ticks, *codes)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "hashpartitioning" not in above
+
+
 def test_name_versions_and_the_names_of_a_time(spark):
     users = market(spark)[0]
     rows = [(1, 1, at("10:00:00"), "Ada", "Moss"), (2, 1, at("11:00:00"), "Ida", "Moss"), (4, 1, at("12:00:00"), "Eve", "Moss"),
