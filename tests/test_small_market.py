@@ -96,7 +96,10 @@ def test_both_feeds(spark, market):
                                            ("FXUS", "10:00", 2, 5, 2, 6, False)]
     assert rows(message_jobs.merged_ticks(spark, market), "source", "seq") == [
         ("FXUS/0", 0), ("FXUS/0", 1), ("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 5)]
-    ids = message_jobs.row_ids(spark, market).collect()
+    given = message_jobs.row_ids(spark, market)
+    # Ticks and bars read the ticks as decoded once.
+    assert not [f for f in given.inputFiles() if "tick_messages" in f or "tick_lines" in f]
+    ids = given.collect()
     assert {r.ref for r in ids if r.kind == "bar"} == {
         "FXDE@RUB@2024-03-04 10:00:00", "FXUS@RUB@2024-03-04 09:59:00", "FXUS@RUB@2024-03-04 10:00:00",
         "FXUS@USD@2024-03-04 10:00:00"}

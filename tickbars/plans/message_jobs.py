@@ -67,7 +67,8 @@ def file_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Stable UUID-form ids for every merged tick and every one-minute bar over them."""
-    ticks = merged_ticks(spark, folder)
+    # Both kinds of rows read the ticks; decoding them takes longer than storing them.
+    ticks = materialize(merged_ticks(spark, folder), "merged_ticks")
     tick_rows = ticks.select(F.lit("tick").alias("kind"),
                              ids.tick_ref(F.col("source"), F.col("seq")).alias("ref"),
                              ids.tick_id(F.col("source"), F.col("seq")).alias("id"))
