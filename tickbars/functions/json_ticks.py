@@ -4,7 +4,7 @@ A tick message is ``{"tickerType":..,"time":"yyyy-MM-dd HH:mm:ss",
 "last":{"value":<number>,"currency":..},"volume":<int>}``. Decoding parses each
 value twice: with every field as text, which tells an absent or null field from
 one that is present but unusable, and as VARIANT, which keeps every digit of the
-price.
+price and tells whether the value is one object.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def decimals(number: Column) -> Column:
     return F.length(F.regexp_extract(number, r"\.([0-9]+)", 1)) - zeros - exponent
 
 
-def price_as_written(value: Column) -> Column:
-    """The text of the price in the JSON tick ``value``, with every digit."""
-    return F.try_variant_get(F.try_parse_json(value), "$.last.value", "string")
+def price_as_written(outer: Column) -> Column:
+    """The text of the price, with every digit, in a JSON tick parsed by ``json_bodies.enclosed``."""
+    return F.try_variant_get(outer, "$.__only_value.last.value", "string")
 
 
 def exact_price(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import json_ticks as jt
 from tickbars.functions.ids import tick_id
+from tickbars.functions.json_bodies import encloses_object, enclosed
 from tickbars.functions.render import price_text, time_text
 from tickbars.schemas import TICK_COLUMNS
 from tickbars.sources.tables import mark_known
@@ -25,11 +26,11 @@ def judge_values(df: DataFrame, stock_codes: DataFrame, currency_codes: DataFram
     Decoded fields are null for rejected values. Other columns pass through.
     """
     v = F.col(value_col)
-    staged = df.withColumns({
-        "_obj": jt.is_json_object(v),
-        "_s": F.from_json(v, jt.TEXT_TICK),
-        "_price_text": jt.price_as_written(v),
-    })
+    staged = df.withColumns({"_outer": enclosed(v), "_s": F.from_json(v, jt.TEXT_TICK)})
+    staged = staged.withColumns({
+        "_obj": encloses_object(F.col("_outer")),
+        "_price_text": jt.price_as_written(F.col("_outer")),
+    }).drop("_outer")
     staged = staged.withColumns({
         "_ticker": F.col("_s.tickerType"),
         "_ts": jt.parse_message_time(F.col("_s.time")),
