@@ -187,6 +187,27 @@ def test_watched_folder_bars(spark, workdir):
     assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
 
 
+def test_topic_bars_come_from_the_stored_ticks(spark, workdir):
+    codes = [spark.createDataFrame([(c,)], "code string") for c in ("FXUS", "RUB")]
+    value = '{"tickerType":"FXUS","time":"2024-03-04 10:0%d:00","last":{"value":%d,"currency":"RUB"},"volume":1}'
+
+    def log(*minutes):
+        rows = [(0, m, None, value % (m, m + 1), None, "t") for m in minutes]
+        (spark.createDataFrame(rows, topics.LOG_SCHEMA).coalesce(1).write.mode("append").partitionBy("topic")
+         .parquet(f"{workdir}/log"))
+        return stream_jobs.ticks_to_tables(spark, f"{workdir}/log", *codes, f"{workdir}/out")
+
+    # A log without messages gives empty tables.
+    os.makedirs(f"{workdir}/log")
+    log()
+    _, bars = log(0, 2)
+    assert "/ticks/" in bars.lastProgress.sources[0].description
+    assert [str(r.open) for r in spark.read.parquet(f"{workdir}/out/bars").collect()] == ["1.000"]
+    log(4)
+    assert sorted(str(r.open) for r in spark.read.parquet(f"{workdir}/out/bars").collect()) == ["1.000", "3.000"]
+    assert sinks.read_batches(spark, f"{workdir}/out/ticks", stream_jobs.TOPIC_TICKS).count() == 3
+
+
 def test_watched_files_are_numbered_over_blocks(spark, workdir):
     codes = spark.createDataFrame([("FXUS",)], "code string")
     os.makedirs(f"{workdir}/in")
