@@ -187,6 +187,16 @@ def test_watched_folder_bars(spark, workdir):
     assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
 
 
+def test_watched_lines_are_parsed_once(spark, workdir):
+    codes = spark.createDataFrame([("FXUS",)], "code string")
+    os.makedirs(f"{workdir}/in")
+    with open(f"{workdir}/in/a.csv", "w") as fh:
+        fh.write("FXUS,20240304,100000,1.000,1\nbad\n")
+    stream_jobs.watched_file_bars(spark, f"{workdir}/in", codes, f"{workdir}/out")
+    stored = sinks.read_batches(spark, f"{workdir}/out/lines", "seq long, line string, price decimal(19,3), reason string")
+    assert sorted(map(tuple, stored.collect())) == [(1, None, Decimal("1.000"), None), (2, "bad", None, "short_line")]
+
+
 def test_topic_bars_come_from_the_stored_ticks(spark, workdir):
     codes = [spark.createDataFrame([(c,)], "code string") for c in ("FXUS", "RUB")]
     value = '{"tickerType":"FXUS","time":"2024-03-04 10:0%d:00","last":{"value":%d,"currency":"RUB"},"volume":1}'
