@@ -44,7 +44,8 @@ def decimals(number: Column) -> Column:
 
 def price_as_written(outer: Column) -> Column:
     """The text of the price, with every digit, in a JSON tick parsed by ``json_bodies.enclosed``."""
-    return F.try_variant_get(outer, "$.__only_value.last.value", "string")
+    message = F.try_variant_get(outer, "$.__only_value", "variant")
+    return F.try_variant_get(message, "$.last.value", "string")
 
 
 def exact_price(text: Column) -> Column:
