@@ -71,6 +71,27 @@ def test_live_settlement_goes_on_after_a_restart(spark):
     assert batch.exceptAll(live).count() == live.exceptAll(batch).count() == 0
 
 
+def test_many_users_share_few_states(spark):
+    """Each state costs time in every micro-batch, so their number must not grow with the users."""
+    root, (_, funds, stocks, *rest) = scratch_path(spark, "many"), market(spark)
+    uid = F.format_string("0b0e3a0c-1111-4222-8333-%012d", F.col("id"))
+    users = spark.range(1, 1501).select("id", uid.alias("uid"), F.lit("Ada").alias("first_name"), F.lit("Moss").alias("last_name"))
+    # Two deposits of each user, and of as many unknown ones.
+    log = spark.range(6000).select(
+        F.col("id").alias("req_id"), F.lit(at("10:00:00")).alias("received_at"), F.lit("deposit").alias("op"),
+        F.format_string("0b0e3a0c-1111-4222-8333-%012d", F.col("id") % 3000 + 1).alias("uid"), F.lit(deposit(2)).alias("body"))
+    log.write.parquet(f"{root}/log")
+    settled = settle_live(spark.readStream.schema(REQUEST).parquet(f"{root}/log"), users, funds.limit(0), stocks, *rest)
+    query = start_parquet(settled, f"{root}/out", f"{root}/state")
+    query.awaitTermination()
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= 512
+    rows = spark.read.parquet(f"{root}/out").groupBy("status", "balance_after").agg(
+        F.count("*").alias("n"), F.count_distinct("user_id").alias("users")).collect()
+    text = lambda x: None if x is None else str(x)
+    assert {(r.status, text(r.balance_after)): (r.n, r.users) for r in rows} == {
+        ("ok", "2.00"): (1500, 1500), ("ok", "4.00"): (1500, 1500), ("unknown_user", None): (3000, 0)}
+
+
 def test_logged_order_rules_over_time(spark):
     """A request that came earlier but was logged later is settled later, at the price of its own time."""
     root, log = scratch_path(spark, "late"), [(1, at("16:00:00"), "buy", UIDS[0], order(3)), (2, at("10:30:00"), "buy", UIDS[0], order(1))]
