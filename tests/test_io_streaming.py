@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tickbars.plans import io_jobs
 from tickbars.sources import sinks, topics
@@ -171,6 +172,22 @@ def test_large_files_are_taken_in_several_batches(spark, workdir):
     assert sorted(batches.count(b) for b in set(batches)) == [1] + [1000] * 6
 
 
+def test_each_topic_is_taken_by_its_own_stream(spark, workdir):
+    # Made-up messages; the second run finds a new topic and more of an old one.
+    for run, names in enumerate([["FXUS", "a:b%"], ["FXDE", "FXUS"]]):
+        for name in names:
+            (spark.range(run * 25, run * 25 + 25, 1, 1).select(
+                F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("x").alias("value"), F.lit(name).alias("topic"))
+             .write.mode("append").partitionBy("topic").parquet(f"{workdir}/log"))
+        queries = stream_jobs.capped_intake(spark, f"{workdir}/log", f"{workdir}/taken", f"{workdir}/ck", cap=10)
+        assert len(queries) == 2 + run
+    taken = stream_jobs.taken_messages(spark, f"{workdir}/taken").collect()
+    assert sorted((r.topic, r.offset) for r in taken) == sorted(
+        [("FXUS", k) for k in range(50)] + [("a:b%", k) for k in range(25)] + [("FXDE", k) for k in range(25, 50)])
+    batches = {r.batch_id: [x.topic for x in taken if x.batch_id == r.batch_id] for r in taken}
+    assert all(len(held) <= 10 and len(set(held)) == 1 for held in batches.values())
+
+
 def test_watched_folder_bars(spark, workdir):
     codes = spark.createDataFrame([("FXUS",)], "code string")
     os.makedirs(f"{workdir}/in", exist_ok=True)
