@@ -188,6 +188,15 @@ def test_each_topic_is_taken_by_its_own_stream(spark, workdir):
     assert all(len(held) <= 10 and len(set(held)) == 1 for held in batches.values())
 
 
+def test_open_bars_are_kept_in_few_parts(spark, workdir):
+    codes = [spark.createDataFrame([(c,)], "code string") for c in ("FXUS", "USD")]
+    _write_log_file(f"{workdir}/log/topic=FXUS/f.parquet", "FXUS", [(0, _message("2024-03-04 10:00:00", 1))], 1_700_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = stream_jobs.message_bars(spark, f"{workdir}/log", *codes, f"{workdir}/bars", f"{workdir}/ck", state_partitions=2)
+    assert {p.stateOperators[0].numShufflePartitions for p in query.recentProgress} == {2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_watched_folder_bars(spark, workdir):
     codes = spark.createDataFrame([("FXUS",)], "code string")
     os.makedirs(f"{workdir}/in", exist_ok=True)
