@@ -2,11 +2,14 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickbars.operators import accounts as acc
+from tickbars.plans import account_jobs
 from tickbars.schemas import USER_FUNDS, USER_STOCKS, USERS
 
 U1 = "0b0e3a0c-1111-4222-8333-444455556666"
@@ -98,7 +101,6 @@ def test_late_flag_across_blocks(spark):
 
 
 def test_odd_account_tables(spark, odd):
-    from tickbars.plans import account_jobs
     users = spark.read.parquet(f"{odd}/account_users.parquet").count()
     assert account_jobs.account_documents(spark, odd).count() == users
     assert account_jobs.lookup_answers(spark, odd).count() > 0
@@ -106,7 +108,6 @@ def test_odd_account_tables(spark, odd):
 
 def test_daily_account_estimate_within_five_percent(spark, sf001):
     from tickbars.functions.ids import normalize_uid
-    from tickbars.plans import account_jobs
     reqs = spark.read.parquet(f"{sf001}/account_requests.parquet").distinct()
     exact = {r.day: (r.n, r.k) for r in reqs.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct(normalize_uid(F.col("uid"))).alias("k")).collect()}
@@ -116,3 +117,24 @@ def test_daily_account_estimate_within_five_percent(spark, sf001):
         n, k = exact[r.day]
         assert r.requests == n
         assert abs(r.accounts_est - k) <= round(0.05 * k)
+
+
+def test_answers_are_written_a_few_documents_at_a_time(spark, workdir):
+    # Made-up account with a long document that is asked for 60 times.
+    day = dt.datetime(2024, 1, 2)
+    tables = {
+        "account_users": spark.createDataFrame([(1, U1, "Ada", "Moss")], USERS),
+        "user_funds": spark.createDataFrame([], USER_FUNDS),
+        "user_stocks": spark.createDataFrame([(k, 1, "FXUS", Decimal(k), "RUB", k, day) for k in range(2000)], USER_STOCKS),
+        "account_requests": spark.range(60).select(
+            (F.col("id") * 5000).alias("req_id"), F.lit(day).alias("received_at"), F.lit("get").alias("op"),
+            F.lit(U1).alias("uid"), F.lit(None).cast("string").alias("body"))}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{workdir}/{name}.parquet")
+    answers = account_jobs.lookup_answers(spark, workdir)
+    answers.coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(f"{workdir}/answers")
+    file, = Path(workdir, "answers").glob("*.parquet")
+    written = pq.ParquetFile(file).metadata
+    assert written.num_rows == 60
+    assert max(written.row_group(k).num_rows for k in range(written.num_row_groups)) < 30
+    assert spark.read.parquet(f"{workdir}/answers").select("found", F.length("account") > 100_000).distinct().count() == 1
