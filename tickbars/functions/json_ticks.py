@@ -4,7 +4,8 @@ A tick message is ``{"tickerType":..,"time":"yyyy-MM-dd HH:mm:ss",
 "last":{"value":<number>,"currency":..},"volume":<int>}``. Decoding parses each
 value twice: with every field as text, which tells an absent or null field from
 one that is present but unusable, and as VARIANT, which keeps every digit of the
-price and tells whether the value is one object.
+price and tells whether the value is one object. Messages of the usual compact
+form are cut at their quotation marks instead.
 """
 
 from __future__ import annotations
@@ -17,11 +18,29 @@ from tickbars.functions.render import price_text, time_text
 
 TEXT_TICK = "tickerType string, time string, last struct<value string, currency string>, volume string"
 
-MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 # The usual forms of JSON numbers, which need no closer look.
 SHORT_PRICE = r"^-?(0|[1-9][0-9]*)(\.[0-9]{1,3})?\z"
 SHORT_VOLUME = r"^-?(0|[1-9][0-9]{0,8})\z"
+# Text that JSON writes as it is.
+PLAIN_TEXT = r"^[ !#-\[\]-~]*\z"
+# A tick as feeds usually write it: no blanks, no escapes, and numbers in their usual forms.
+PLAIN_TICK = (r'^\{"tickerType":"[ !#-\[\]-~]*","time":"[ !#-\[\]-~]*","last":\{"value":-?(0|[1-9][0-9]*)(\.[0-9]{1,3})?,'
+              r'"currency":"[ !#-\[\]-~]*"\},"volume":-?(0|[1-9][0-9]{0,8})\}\z')
+
+
+def plain_pieces(value: Column) -> Column:
+    """A tick of the usual form cut at its quotation marks, which is much faster than parsing it; null for others."""
+    return F.when(value.rlike(PLAIN_TICK), F.split(value, '"'))
+
+
+def plain_tick(pieces: Column) -> Column:
+    """The fields of a tick cut by :func:`plain_pieces`, shaped like ``TEXT_TICK``."""
+    text = lambda k, around="": F.btrim(F.get(pieces, F.lit(k)), F.lit(around)) if around else F.get(pieces, F.lit(k))
+    return F.struct(text(3).alias("tickerType"), text(7).alias("time"),
+                    F.struct(text(12, ":,").alias("value"), text(15).alias("currency")).alias("last"),
+                    text(18, ":}").alias("volume"))
 
 
 def is_json_object(value: Column) -> Column:
@@ -31,7 +50,7 @@ def is_json_object(value: Column) -> Column:
 
 def parse_message_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (24-hour, a real date and time) as a UTC timestamp, else null."""
-    return F.when(text.rlike(MESSAGE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(text.rlike(MESSAGE_TIME), text.try_cast("timestamp"))
 
 
 def decimals(number: Column) -> Column:
@@ -70,14 +89,16 @@ def encode_tick(ticker: Column, ts: Column, price: Column, currency: Column, vol
 
     The price is written from its decimal text, so it keeps exactly three decimals.
     """
-    return F.format_string(
-        '{"tickerType":%s,"time":"%s","last":{"value":%s,"currency":%s},"volume":%s}',
-        json_string(ticker), time_text(ts), price_text(price), json_string(currency),
-        volume.cast("string"))
+    or_null = lambda text: F.coalesce(text, F.lit("null"))
+    return F.concat(
+        F.lit('{"tickerType":'), json_string(ticker), F.lit(',"time":"'), or_null(time_text(ts)),
+        F.lit('","last":{"value":'), or_null(price_text(price)), F.lit(',"currency":'), json_string(currency),
+        F.lit('},"volume":'), or_null(volume.cast("string")), F.lit("}"))
 
 
 def json_string(text: Column) -> Column:
     """``text`` as a quoted JSON string, escaped the way ``to_json`` escapes it."""
     wrapped = F.to_json(F.struct(text.alias("s")))
     # to_json writes {"s":"..."}; keep the quoted value.
-    return F.regexp_extract(wrapped, r'^\{"s":(.*)\}$', 1)
+    escaped = F.regexp_extract(wrapped, r'^\{"s":(.*)\}$', 1)
+    return F.when(text.rlike(PLAIN_TEXT), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)

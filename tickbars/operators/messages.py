@@ -26,11 +26,16 @@ def judge_values(df: DataFrame, stock_codes: DataFrame, currency_codes: DataFram
     Decoded fields are null for rejected values. Other columns pass through.
     """
     v = F.col(value_col)
-    staged = df.withColumns({"_outer": enclosed(v), "_s": F.from_json(v, jt.TEXT_TICK)})
+    pieces, plain = F.col("_pieces"), F.col("_pieces").isNotNull()
+    staged = df.withColumn("_pieces", jt.plain_pieces(v))
     staged = staged.withColumns({
-        "_obj": encloses_object(F.col("_outer")),
-        "_price_text": jt.price_as_written(F.col("_outer")),
-    }).drop("_outer")
+        "_outer": F.when(~plain, enclosed(v)),
+        "_s": F.when(plain, jt.plain_tick(pieces)).otherwise(F.from_json(v, jt.TEXT_TICK)),
+    })
+    staged = staged.withColumns({
+        "_obj": plain | encloses_object(F.col("_outer")),
+        "_price_text": F.when(plain, F.col("_s.last.value")).otherwise(jt.price_as_written(F.col("_outer"))),
+    }).drop("_outer", "_pieces")
     staged = staged.withColumns({
         "_ticker": F.col("_s.tickerType"),
         "_ts": jt.parse_message_time(F.col("_s.time")),
